@@ -1,0 +1,101 @@
+"""The weekly batch: stage the snapshot feed, build the five analytic outputs
+and write them for the BI tool.
+
+The staged fact is written first and the other four outputs are computed from
+the written copy, so the feed is scanned and deduplicated once per run instead
+of once per output, and the run survives losing executors after that point.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from stockflow.operators import metrics, reports, staging
+from stockflow.policy import DEFAULT_POLICY, Policy
+
+OUTPUT_NAMES = ["fct_inventory_weekly", "dim_sku_summary", "dim_supplier_performance",
+                "fct_expiry_risk", "fct_weekly_trend_national"]
+
+
+def build_outputs(staged: DataFrame, p: Policy = DEFAULT_POLICY) -> dict[str, DataFrame]:
+    """The five outputs over a staged fact (lazy)."""
+    as_of = staging.last_date(staged)
+    return {
+        "fct_inventory_weekly": staged,
+        "dim_sku_summary": metrics.sku_summary(staged, p, as_of),
+        "dim_supplier_performance": reports.supplier_performance(staged),
+        "fct_expiry_risk": reports.expiry_risk(staged, as_of, p),
+        "fct_weekly_trend_national": reports.weekly_trend(staged),
+    }
+
+
+def _write(df: DataFrame, path: str, fmt: str) -> None:
+    w = df.write.mode("overwrite")
+    if fmt == "csv":
+        w.option("header", True).option("quote", '"').option("escape", '"') \
+            .option("dateFormat", "yyyy-MM-dd").csv(path)
+    else:
+        w.format(fmt).save(path)
+
+
+def _read(spark: SparkSession, path: str, fmt: str, schema=None) -> DataFrame:
+    if fmt == "csv":
+        reader = spark.read.option("header", True).option("escape", '"').option("dateFormat", "yyyy-MM-dd")
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.csv(path)
+    return spark.read.format(fmt).load(path)
+
+
+def stage_to_parquet(spark: SparkSession, raw: DataFrame, sku_master: DataFrame, path: str) -> DataFrame:
+    """Write the staged fact to ``path`` (replacing it) and return the written copy."""
+    staging.stage_snapshots(raw, sku_master).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def write_outputs(spark: SparkSession, raw: DataFrame, sku_master: DataFrame, out_dir: str,
+                  p: Policy = DEFAULT_POLICY) -> dict[str, str]:
+    """Write the five outputs as Parquet under ``out_dir`` (one folder each,
+    replacing earlier runs); returns output name -> folder."""
+    paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in OUTPUT_NAMES}
+    staged = stage_to_parquet(spark, raw, sku_master, paths["fct_inventory_weekly"])
+    outputs = build_outputs(staged, p)
+    for name in OUTPUT_NAMES[1:]:
+        outputs[name].write.mode("overwrite").parquet(paths[name])
+    return paths
+
+
+def run_inventory_analytics(spark: SparkSession, raw: DataFrame, sku_master: DataFrame, out_dir: str,
+                            p: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Write the five outputs as Parquet and report the rows written per output."""
+    paths = write_outputs(spark, raw, sku_master, out_dir, p)
+    counts = [(name, spark.read.parquet(paths[name]).count()) for name in OUTPUT_NAMES]
+    return spark.createDataFrame(counts, "output_name string, row_count bigint")
+
+
+def export_csv(spark: SparkSession, outputs: dict[str, DataFrame], out_dir: str) -> DataFrame:
+    """Write each output as headered CSV (one folder each, replacing earlier
+    exports; NULL as an empty field, dates as yyyy-MM-dd) and report the
+    header and the data lines read back."""
+    rows = []
+    for name, df in outputs.items():
+        path = f"{out_dir.rstrip('/')}/{name}"
+        _write(df, path, "csv")
+        back = _read(spark, path, "csv", df.schema)
+        rows.append((name, ",".join(df.columns), back.count()))
+    return spark.createDataFrame(rows, "output_name string, header string, row_count bigint")
+
+
+def materialize_tables(spark: SparkSession, outputs: dict[str, DataFrame], database: str | None = None) -> DataFrame:
+    """Create or replace one named table per output and report the rows read
+    back by table name."""
+    rows = []
+    for name, df in outputs.items():
+        table = f"{database}.{name}" if database else name
+        df.write.mode("overwrite").saveAsTable(table)
+        rows.append((name, spark.table(table).count()))
+    return spark.createDataFrame(rows, "table_name string, row_count bigint")
+
+
+__all__ = ["OUTPUT_NAMES", "build_outputs", "export_csv", "materialize_tables", "run_inventory_analytics",
+           "stage_to_parquet", "write_outputs"]
