@@ -21,7 +21,7 @@ MOVEMENT_TYPES = ("ISSUE", "RECEIPT")
 QTY = T.DecimalType(38, 6)
 
 
-def _movement_reason(period: Period):
+def movement_reason(period: Period):
     kind = F.upper(F.trim(F.col("movement_type")))
     q = F.col("quantity")
     start = F.lit(period.start).cast("timestamp_ntz")
@@ -41,7 +41,7 @@ def validate_movements(raw: DataFrame, period: Period = DEFAULT_PERIOD) -> DataF
     """
     cols = raw.columns
     return (raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("n_rows"))
-            .withColumn("reason", _movement_reason(period)))
+            .withColumn("reason", movement_reason(period)))
 
 
 def movement_staging(validated: DataFrame) -> DataFrame:

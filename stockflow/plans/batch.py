@@ -16,7 +16,7 @@ from stockflow.operators import (approx, backtest, classify, dashboard, forecast
                                  quality, replenishment, reports, staging)
 from stockflow.plans import pipeline
 from stockflow.policy import DEFAULT_PERIOD, DEFAULT_POLICY, DEFAULT_RULE
-from stockflow.session import materialize_counted, new_run_dir
+from stockflow.session import materialize_counted, new_run_dir, shared_dir
 from stockflow.sources.tables import InventoryTables
 
 SWEEP_FACTORS = (1.0, 1.25, 1.5, 2.0)
@@ -392,7 +392,8 @@ def bi_csv_export(spark, data_dir, out_dir: str | None = None):
     return pipeline.export_csv(spark, _outputs_from_written_fact(spark, t, work), out_dir or f"{work}/csv")
 
 
-def result_tables_materialize(spark, data_dir, database: str | None = None):
+def result_tables_materialize(spark, data_dir, database: str | None = None, location: str | None = None):
     t = _t(spark, data_dir)
-    work = new_run_dir(spark, "result-tables")
-    return pipeline.materialize_tables(spark, _outputs_from_written_fact(spark, t, work), database)
+    work = new_run_dir(spark, "result-tables-work")
+    where = location or f"{shared_dir(spark).rstrip('/')}/result-tables"
+    return pipeline.materialize_tables(spark, _outputs_from_written_fact(spark, t, work), where, database)

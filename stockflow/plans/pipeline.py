@@ -86,13 +86,18 @@ def export_csv(spark: SparkSession, outputs: dict[str, DataFrame], out_dir: str)
     return spark.createDataFrame(rows, "output_name string, header string, row_count bigint")
 
 
-def materialize_tables(spark: SparkSession, outputs: dict[str, DataFrame], database: str | None = None) -> DataFrame:
-    """Create or replace one named table per output and report the rows read
-    back by table name."""
+def materialize_tables(spark: SparkSession, outputs: dict[str, DataFrame], location: str,
+                       database: str | None = None) -> DataFrame:
+    """Create or replace one named table per output, stored under
+    ``location/<name>``, and report the rows read back by table name.
+
+    Tables are external with a fixed folder, so a rerun (even from a session
+    whose catalog forgot the table) replaces the same data instead of failing
+    on a leftover managed folder or leaving a second copy."""
     rows = []
     for name, df in outputs.items():
         table = f"{database}.{name}" if database else name
-        df.write.mode("overwrite").saveAsTable(table)
+        df.write.mode("overwrite").option("path", f"{location.rstrip('/')}/{name}").saveAsTable(table)
         rows.append((name, spark.table(table).count()))
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
