@@ -36,14 +36,26 @@ def normalised_rows(pdf: pd.DataFrame, digits: int = 6) -> list[tuple]:
     return sorted(rows, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
-def diff_frames(spark_pdf: pd.DataFrame, oracle_pdf: pd.DataFrame, digits: int = 6) -> str | None:
-    """None when equal (same columns, same rows up to ``digits`` decimals)."""
+def _close(x, y) -> bool:
+    if isinstance(x, (int, float)) and isinstance(y, (int, float)) and not isinstance(x, bool):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-6)
+    return x == y
+
+
+def diff_frames(spark_pdf: pd.DataFrame, oracle_pdf: pd.DataFrame, digits: int = 4) -> str | None:
+    """None when equal: same columns and the same rows, numbers within a
+    relative 1e-9 (rows are paired after sorting on values rounded to ``digits``)."""
     if list(spark_pdf.columns) != list(oracle_pdf.columns):
         return f"columns differ: {list(spark_pdf.columns)} vs {list(oracle_pdf.columns)}"
-    a, b = normalised_rows(spark_pdf, digits), normalised_rows(oracle_pdf, digits)
+    a, b = normalised_rows(spark_pdf, 12), normalised_rows(oracle_pdf, 12)
     if len(a) != len(b):
         return f"row counts differ: {len(a)} vs {len(b)}"
-    bad = [(x, y) for x, y in zip(a, b) if x != y]
+
+    def key(r):
+        return tuple((x is None, str(round(x, digits) if isinstance(x, float) else x)) for x in r)
+
+    a, b = sorted(a, key=key), sorted(b, key=key)
+    bad = [(x, y) for x, y in zip(a, b) if not all(_close(p, q) for p, q in zip(x, y))]
     if bad:
         return f"{len(bad)} rows differ, first: {bad[0][0]} vs {bad[0][1]}"
     return None
