@@ -32,15 +32,20 @@ def build_outputs(staged: DataFrame, p: Policy = DEFAULT_POLICY) -> dict[str, Da
 def _write(df: DataFrame, path: str, fmt: str) -> None:
     w = df.write.mode("overwrite")
     if fmt == "csv":
-        w.option("header", True).option("quote", '"').option("escape", '"') \
-            .option("dateFormat", "yyyy-MM-dd").csv(path)
+        # Values are written as they are: no trimming of padded text.
+        (w.option("header", True).option("quote", '"').option("escape", '"')
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+         .option("dateFormat", "yyyy-MM-dd").csv(path))
     else:
         w.format(fmt).save(path)
 
 
 def _read(spark: SparkSession, path: str, fmt: str, schema=None) -> DataFrame:
     if fmt == "csv":
-        reader = spark.read.option("header", True).option("escape", '"').option("dateFormat", "yyyy-MM-dd")
+        # Quoted values may hold line breaks; multiLine reads each part file
+        # whole (the export writes one file per task, so reads stay parallel).
+        reader = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+                  .option("dateFormat", "yyyy-MM-dd"))
         if schema is not None:
             reader = reader.schema(schema)
         return reader.csv(path)

@@ -96,7 +96,8 @@ def read_snapshot_csv(spark: SparkSession, path: str) -> DataFrame:
     CSV schema by position, which would silently misplace reordered columns.
     ``expiry_date`` stays text for the staging step to parse leniently.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    raw = (spark.read.option("header", True).option("inferSchema", False).option("escape", '"')
+           .option("multiLine", True).csv(path))
     cols = []
     for f in SNAPSHOT_SCHEMA.fields:
         c = F.col(f.name) if f.name in raw.columns else F.lit(None)
