@@ -62,8 +62,9 @@ def holt_forecast(pdf: pd.DataFrame, horizon: int, alphas: Sequence[float] = ALP
     a = np.array([p[0] for p in grid])[None, :]
     b = np.array([p[1] for p in grid])[None, :]
     first = np.nan_to_num(y[:, 0])
+    slope = np.zeros(k) if w < 2 else np.nan_to_num(y[:, 1] - y[:, 0])
     level = np.repeat(first[:, None], g, axis=1)
-    trend = np.zeros((k, g))
+    trend = np.repeat(slope[:, None], g, axis=1)
     sse = np.zeros((k, g))
     for t in range(1, w):
         obs = y[:, t][:, None]
