@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.functions.ordered import descending_running_sum, exact_percentile
@@ -10,15 +10,20 @@ from stockflow.policy import DEFAULT_POLICY, Policy
 
 
 def abc_classes(sku: DataFrame, p: Policy = DEFAULT_POLICY, value: str = "total_value_used",
-                n_rows: int | None = None) -> DataFrame:
+                n_rows: int | None = None, grand_total: float | None = None) -> DataFrame:
     """Add ``cum_pct_value`` and ``abc_class``.
 
     SKUs are ordered by usage value (NULL as 0) descending, ties by sku_id; the
     running share includes the SKU itself, so the SKU crossing the A cut-off is
     B and a lone SKU is C. A zero grand total gives a NULL share and class C.
+    ``grand_total`` may be passed when already known (e.g. observed while the
+    frame was written); otherwise it is a scalar subquery.
     """
     usage = F.coalesce(F.col(value), F.lit(0.0))
-    grand_total = sku.agg(F.sum(usage)).scalar()
+    if grand_total is None:
+        grand_total = sku.agg(F.sum(usage)).scalar()
+    elif not isinstance(grand_total, Column):
+        grand_total = F.lit(float(grand_total))
     with_running = descending_running_sum(sku.withColumn("_usage_value", usage),
                                           "_usage_value", "sku_id", "_running", n_rows)
     share = F.try_divide(F.col("_running"), F.nullif(grand_total, F.lit(0.0)))
@@ -35,11 +40,22 @@ def abc_classification(sku: DataFrame, p: Policy = DEFAULT_POLICY, n_rows: int |
                     "cum_pct_value", "abc_class"))
 
 
-def slow_mover_flag(sku: DataFrame, p: Policy = DEFAULT_POLICY, n_rows: int | None = None) -> DataFrame:
+def slow_threshold(sku: DataFrame, p: Policy = DEFAULT_POLICY, n_rows: int | None = None):
+    """The slow-mover threshold as a number (one small job): the interpolated
+    ``slow_quantile`` of the SKUs' mean weekly usage."""
+    return exact_percentile(sku, "avg_weekly_demand", p.slow_quantile, "t", n_rows).first()[0]
+
+
+def slow_mover_flag(sku: DataFrame, p: Policy = DEFAULT_POLICY, n_rows: int | None = None,
+                    threshold: float | None = None) -> DataFrame:
     """is_slow_mover: mean usage at or below the interpolated ``slow_quantile``
     of all SKUs' mean usage and current stock above ``slow_multiple`` x the
-    reorder point. Any NULL makes it false; never NULL."""
-    threshold = exact_percentile(sku, "avg_weekly_demand", p.slow_quantile, "t", n_rows).scalar()
+    reorder point. Any NULL makes it false; never NULL. ``threshold`` may be
+    passed when already computed; otherwise it is a scalar subquery."""
+    if threshold is None:
+        threshold = exact_percentile(sku, "avg_weekly_demand", p.slow_quantile, "t", n_rows).scalar()
+    elif not isinstance(threshold, Column):
+        threshold = F.lit(float(threshold))
     slow = ((F.col("avg_weekly_demand") <= threshold)
             & (F.col("current_stock") > F.col("reorder_point") * F.lit(p.slow_multiple)))
     return sku.withColumn("is_slow_mover", F.coalesce(slow, F.lit(False)))

@@ -68,6 +68,19 @@ def movement_weekly_totals(staged_moves: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_movements")))
 
 
+def weekly_totals_from_log(raw: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """movement_weekly_totals straight from the raw log, for jobs that need
+    only the totals: rows failing a check are dropped row by row (copies are
+    identical, so they pass or fail together), and copies are removed by a
+    distinct over the five narrow columns the totals need, which dedups on the
+    map side and never shuffles the free-text columns."""
+    once = (raw.where(movement_reason(period).isNull())
+            .select("movement_id", "sku_id", monday_of("moved_at").alias("week_start_date"),
+                    F.upper(F.trim(F.col("movement_type"))).alias("movement_type"), "quantity")
+            .distinct())
+    return movement_weekly_totals(once)
+
+
 def week_grid(skus: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Every SKU row crossed with every Monday of the period (generated per row
     with ``sequence``, so no cross join and no driver-side calendar)."""
@@ -79,24 +92,31 @@ def stock_ledger(weekly: DataFrame, sku_master: DataFrame, period: Period = DEFA
     """Dense SKU x week ledger from weekly demand and receipts and the opening
     stock. Usage is capped by what is available; unmet demand is lost.
 
+    The grid rows (every master SKU x every Monday) and the weekly totals are
+    unioned, hash-partitioned by SKU once, and collapsed per SKU-week; the
+    per-SKU window then needs no further exchange. Totals of SKUs missing from
+    the master carry no opening stock and are dropped.
+
     The recursion ending_t = max(0, ending_{t-1} + received_t - demand_t) has a
     closed form: with S_t = opening + running sum of (received - demand),
     ending_t = S_t - min(0, min_{j<=t} S_j). So one ordered window per SKU
     computes it, with no loop; decimals keep it exact.
     """
-    grid = week_grid(sku_master.select("sku_id", F.col("opening_stock").cast(QTY).alias("_open")), period)
-    flows = weekly.select("sku_id", "week_start_date", "demand", "received")
-    by_sku = "sku_id"
-    joined = (grid.repartition(by_sku)
-              .join(flows.repartition(by_sku), ["sku_id", "week_start_date"], "left")
-              .withColumn("demand", F.coalesce(F.col("demand"), F.lit(0.0)).cast(QTY))
-              .withColumn("received", F.coalesce(F.col("received"), F.lit(0.0)).cast(QTY)))
+    zero = F.lit(0).cast(QTY)
+    grid = (week_grid(sku_master.select("sku_id", F.col("opening_stock").cast(QTY).alias("_open")), period)
+            .select("sku_id", "week_start_date", "_open", zero.alias("demand"), zero.alias("received")))
+    flows = weekly.select("sku_id", "week_start_date", F.lit(None).cast(QTY).alias("_open"),
+                          F.col("demand").cast(QTY).alias("demand"), F.col("received").cast(QTY).alias("received"))
+    dense = (grid.unionByName(flows).repartition("sku_id")
+             .groupBy("sku_id", "week_start_date")
+             .agg(F.max("_open").alias("_open"), F.sum("demand").alias("demand"), F.sum("received").alias("received"))
+             .where(F.col("_open").isNotNull()))
     upto = (Window.partitionBy("sku_id").orderBy("week_start_date")
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     prev = Window.partitionBy("sku_id").orderBy("week_start_date")
     level = F.col("_open") + F.sum(F.col("received") - F.col("demand")).over(upto)
-    ledger = (joined.withColumn("_level", level)
-              .withColumn("ending_stock", F.col("_level") - F.least(F.lit(0).cast(QTY), F.min("_level").over(upto)))
+    ledger = (dense.withColumn("_level", level)
+              .withColumn("ending_stock", F.col("_level") - F.least(zero, F.min("_level").over(upto)))
               .withColumn("beginning_stock", F.coalesce(F.lag("ending_stock").over(prev), F.col("_open")))
               .withColumn("qty_used", F.least(F.col("demand"), F.col("beginning_stock") + F.col("received"))))
     return ledger.select(

@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.functions.columns import latest_non_null
-from stockflow.operators.classify import abc_classes, slow_mover_flag, stock_status
+from stockflow.operators.classify import abc_classes, slow_mover_flag, slow_threshold, stock_status
 from stockflow.operators.staging import last_date
 from stockflow.policy import DEFAULT_POLICY, Policy
-from stockflow.session import materialize_counted
+from stockflow.session import materialize_observed
 
 STATISTIC_COLUMNS = [
     "sku_id", "sku_name", "category", "warehouse_id", "supplier_id", "unit_cost",
@@ -135,10 +135,14 @@ def sku_summary_full(staged: DataFrame, p: Policy = DEFAULT_POLICY,
     of the fact) because the Pareto order, the percentile and the projection
     all read them.
     """
-    stats, n = materialize_counted(sku_statistics_with_current(staged, as_of))
+    usage = F.coalesce(F.col("total_value_used"), F.lit(0.0))
+    stats, info = materialize_observed(sku_statistics_with_current(staged, as_of), "sku-statistics",
+                                       n=F.count(F.lit(1)), total=F.sum(usage))
+    n = info["n"]
+    threshold = F.lit(slow_threshold(stats, p, n)).cast("double")
     sku = replenishment_metrics(stats, p)
-    sku = abc_classes(sku, p, n_rows=n)
-    sku = slow_mover_flag(sku, p, n_rows=n)
+    sku = abc_classes(sku, p, n_rows=n, grand_total=F.lit(info["total"]).cast("double"))
+    sku = slow_mover_flag(sku, p, n_rows=n, threshold=threshold)
     return stock_status(sku, p)
 
 

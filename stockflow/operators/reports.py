@@ -11,15 +11,16 @@ from stockflow.policy import DEFAULT_POLICY, Policy
 CLASS_ORDER = ["A", "B", "C"]
 
 
-def supplier_performance(staged: DataFrame) -> DataFrame:
+def supplier_performance(staged: DataFrame, ordered: bool = True) -> DataFrame:
     """Per supplier (unknown ids included): distinct SKUs and mean, sample
-    deviation and maximum lead time over SKU-weeks, fastest first (NULL last)."""
-    return (staged.groupBy("supplier_id").agg(
+    deviation and maximum lead time over SKU-weeks, fastest first (NULL last)
+    when ``ordered``."""
+    perf = staged.groupBy("supplier_id").agg(
         F.count_distinct("sku_id").alias("sku_count"),
         F.avg("lead_time_days").alias("avg_lead_time_days"),
         F.stddev_samp("lead_time_days").alias("lead_time_std_days"),
         F.max("lead_time_days").alias("max_lead_time_days"))
-        .orderBy(F.asc_nulls_last("avg_lead_time_days"), F.asc("supplier_id")))
+    return perf.orderBy(F.asc_nulls_last("avg_lead_time_days"), F.asc("supplier_id")) if ordered else perf
 
 
 def expiry_risk(staged: DataFrame, as_of: Column, p: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -35,16 +36,17 @@ def expiry_risk(staged: DataFrame, as_of: Column, p: Policy = DEFAULT_POLICY) ->
                     expiry_bucket(days, p.expiry_edges, p.expiry_labels).alias("expiry_bucket")))
 
 
-def weekly_trend(staged: DataFrame) -> DataFrame:
-    """National totals per week. The staged fact has one row per SKU-week, so
-    the active SKU count is a plain row count (no distinct aggregation)."""
-    return (staged.groupBy("week_start_date").agg(
+def weekly_trend(staged: DataFrame, ordered: bool = True) -> DataFrame:
+    """National totals per week (in date order when ``ordered``). The staged
+    fact has one row per SKU-week, so the active SKU count is a plain row
+    count (no distinct aggregation)."""
+    trend = staged.groupBy("week_start_date").agg(
         F.sum("qty_used").alias("total_qty_used"),
         F.sum("qty_received").alias("total_qty_received"),
         F.sum("stock_value").alias("total_stock_value"),
         F.sum("is_stockout").cast("long").alias("stockout_sku_count"),
         F.count(F.lit(1)).alias("active_sku_count"))
-        .orderBy("week_start_date"))
+    return trend.orderBy("week_start_date") if ordered else trend
 
 
 def abc_summary(abc: DataFrame) -> DataFrame:

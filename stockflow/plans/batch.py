@@ -272,7 +272,7 @@ def movement_quarantine(spark, data_dir):
 
 
 def _weekly(t: InventoryTables) -> DataFrame:
-    return ledger.movement_weekly_totals(ledger.movement_staging(_validated(t)))
+    return ledger.weekly_totals_from_log(t.movements, DEFAULT_PERIOD)
 
 
 def movement_weekly_totals(spark, data_dir):
@@ -382,8 +382,8 @@ def inventory_analytics_run(spark, data_dir, out_dir: str | None = None):
 
 
 def _outputs_from_written_fact(spark, t: InventoryTables, work: str):
-    staged = pipeline.stage_to_parquet(spark, t.snapshots, t.sku_master, f"{work}/fact")
-    return pipeline.build_outputs(staged)
+    staged, info = pipeline.stage_to_parquet_observed(t.snapshots, t.sku_master, f"{work}/fact")
+    return pipeline.build_outputs(staged, DEFAULT_POLICY, as_of=info["last_date"])
 
 
 def bi_csv_export(spark, data_dir, out_dir: str | None = None):

@@ -9,23 +9,28 @@ of once per output, and the run survives losing executors after that point.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockflow.operators import metrics, reports, staging
 from stockflow.policy import DEFAULT_POLICY, Policy
+from stockflow.session import write_observed
 
 OUTPUT_NAMES = ["fct_inventory_weekly", "dim_sku_summary", "dim_supplier_performance",
                 "fct_expiry_risk", "fct_weekly_trend_national"]
 
 
-def build_outputs(staged: DataFrame, p: Policy = DEFAULT_POLICY) -> dict[str, DataFrame]:
-    """The five outputs over a staged fact (lazy)."""
-    as_of = staging.last_date(staged)
+def build_outputs(staged: DataFrame, p: Policy = DEFAULT_POLICY, as_of=None,
+                  ordered: bool = True) -> dict[str, DataFrame]:
+    """The five outputs over a staged fact. ``as_of`` (a date) is the analysis
+    date when already known; as a literal it also reaches the Parquet scan as
+    a pushed filter. The SKU dimension materialises its small per-SKU frame."""
+    at = staging.last_date(staged) if as_of is None else F.lit(as_of)
     return {
         "fct_inventory_weekly": staged,
-        "dim_sku_summary": metrics.sku_summary(staged, p, as_of),
-        "dim_supplier_performance": reports.supplier_performance(staged),
-        "fct_expiry_risk": reports.expiry_risk(staged, as_of, p),
-        "fct_weekly_trend_national": reports.weekly_trend(staged),
+        "dim_sku_summary": metrics.sku_summary(staged, p, at),
+        "dim_supplier_performance": reports.supplier_performance(staged, ordered),
+        "fct_expiry_risk": reports.expiry_risk(staged, at, p),
+        "fct_weekly_trend_national": reports.weekly_trend(staged, ordered),
     }
 
 
@@ -52,30 +57,38 @@ def _read(spark: SparkSession, path: str, fmt: str, schema=None) -> DataFrame:
     return spark.read.format(fmt).load(path)
 
 
-def stage_to_parquet(spark: SparkSession, raw: DataFrame, sku_master: DataFrame, path: str) -> DataFrame:
+def stage_to_parquet_observed(raw: DataFrame, sku_master: DataFrame | None, path: str):
+    """Write the staged fact to ``path`` (replacing it); returns the written
+    copy and, observed during the same job, its row count and last week."""
+    return write_observed(staging.stage_snapshots(raw, sku_master), path,
+                          rows=F.count(F.lit(1)), last_date=F.max("week_start_date"))
+
+
+def stage_to_parquet(spark: SparkSession, raw: DataFrame, sku_master: DataFrame | None, path: str) -> DataFrame:
     """Write the staged fact to ``path`` (replacing it) and return the written copy."""
-    staging.stage_snapshots(raw, sku_master).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return stage_to_parquet_observed(raw, sku_master, path)[0]
 
 
 def write_outputs(spark: SparkSession, raw: DataFrame, sku_master: DataFrame, out_dir: str,
-                  p: Policy = DEFAULT_POLICY) -> dict[str, str]:
+                  p: Policy = DEFAULT_POLICY) -> dict[str, int]:
     """Write the five outputs as Parquet under ``out_dir`` (one folder each,
-    replacing earlier runs); returns output name -> folder."""
+    replacing earlier runs); returns output name -> rows written, counted
+    while writing."""
     paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in OUTPUT_NAMES}
-    staged = stage_to_parquet(spark, raw, sku_master, paths["fct_inventory_weekly"])
-    outputs = build_outputs(staged, p)
+    staged, info = stage_to_parquet_observed(raw, sku_master, paths["fct_inventory_weekly"])
+    counts = {"fct_inventory_weekly": info["rows"]}
+    outputs = build_outputs(staged, p, as_of=info["last_date"], ordered=False)
     for name in OUTPUT_NAMES[1:]:
-        outputs[name].write.mode("overwrite").parquet(paths[name])
-    return paths
+        counts[name] = write_observed(outputs[name], paths[name], rows=F.count(F.lit(1)))[1]["rows"]
+    return counts
 
 
 def run_inventory_analytics(spark: SparkSession, raw: DataFrame, sku_master: DataFrame, out_dir: str,
                             p: Policy = DEFAULT_POLICY) -> DataFrame:
     """Write the five outputs as Parquet and report the rows written per output."""
-    paths = write_outputs(spark, raw, sku_master, out_dir, p)
-    counts = [(name, spark.read.parquet(paths[name]).count()) for name in OUTPUT_NAMES]
-    return spark.createDataFrame(counts, "output_name string, row_count bigint")
+    counts = write_outputs(spark, raw, sku_master, out_dir, p)
+    return spark.createDataFrame([(name, counts[name]) for name in OUTPUT_NAMES],
+                                 "output_name string, row_count bigint")
 
 
 def export_csv(spark: SparkSession, outputs: dict[str, DataFrame], out_dir: str) -> DataFrame:
@@ -108,4 +121,4 @@ def materialize_tables(spark: SparkSession, outputs: dict[str, DataFrame], locat
 
 
 __all__ = ["OUTPUT_NAMES", "build_outputs", "export_csv", "materialize_tables", "run_inventory_analytics",
-           "stage_to_parquet", "write_outputs"]
+           "stage_to_parquet", "stage_to_parquet_observed", "write_outputs"]

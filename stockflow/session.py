@@ -52,3 +52,22 @@ def materialize_counted(df):
     the checkpoint), for operators that choose a plan by size."""
     m = materialize(df)
     return m, m.count()
+
+
+def write_observed(df, path: str, **metrics):
+    """Write ``df`` as Parquet to ``path`` (replacing it) and collect the named
+    aggregate ``metrics`` (Columns) during the same job; returns the written
+    copy, read back, and the metric values."""
+    from pyspark.sql import Observation
+
+    obs = Observation(f"write-{uuid.uuid4().hex[:8]}")
+    observed = df.observe(obs, *[c.alias(name) for name, c in metrics.items()]) if metrics else df
+    observed.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path), (obs.get if metrics else {})
+
+
+def materialize_observed(df, name: str, **metrics):
+    """``write_observed`` into a fresh folder under the shared folder: cuts
+    lineage like a checkpoint and returns metrics (such as the row count)
+    without a second job."""
+    return write_observed(df, new_run_dir(df.sparkSession, name), **metrics)

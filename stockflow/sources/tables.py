@@ -83,10 +83,14 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``{data_dir}/{name}.parquet`` conformed to its declared schema."""
-    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """Read ``{data_dir}/{name}.parquet`` with its declared schema.
+
+    Parquet resolves columns by name, so extra or reordered columns in the
+    files do not matter, and a declared schema skips reading every footer to
+    infer one (a large share of driver time for small jobs)."""
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
     schema = SCHEMAS.get(name)
-    return conform(df, schema) if schema is not None else df
+    return spark.read.schema(schema).parquet(path) if schema is not None else spark.read.parquet(path)
 
 
 def read_snapshot_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -106,14 +110,18 @@ def read_snapshot_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 class InventoryTables:
-    """Lazy access to the inventory tables stored as Parquet in one folder."""
+    """Lazy access to the inventory tables stored as Parquet in one folder;
+    each table's DataFrame is created once per instance."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
+        self._frames: dict[str, DataFrame] = {}
 
     def _read(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.data_dir, name)
+        if name not in self._frames:
+            self._frames[name] = read_table(self.spark, self.data_dir, name)
+        return self._frames[name]
 
     @property
     def snapshots(self) -> DataFrame:

@@ -27,7 +27,7 @@ def test_sku_summary_has_no_python_and_orders_only_per_sku_rows(spark, folder):
     assert "EvalPython" not in text and "PythonUDF" not in text
     # The fact is scanned and aggregated once, into the checkpointed per-SKU
     # frame; whatever ordering follows reads only those rows.
-    assert "Scan parquet" not in text and "Scan ExistingRDD" in text
+    assert "stock_snapshots.parquet" not in text and "sku-statistics" in text
 
 
 def test_large_frames_never_order_all_rows_in_one_task(spark):
