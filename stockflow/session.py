@@ -63,7 +63,8 @@ def write_observed(df, path: str, **metrics):
     obs = Observation(f"write-{uuid.uuid4().hex[:8]}")
     observed = df.observe(obs, *[c.alias(name) for name, c in metrics.items()]) if metrics else df
     observed.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path), (obs.get if metrics else {})
+    # The schema is known, so reading back skips footer inference.
+    return df.sparkSession.read.schema(df.schema).parquet(path), (obs.get if metrics else {})
 
 
 def materialize_observed(df, name: str, **metrics):
