@@ -32,6 +32,16 @@ def movement_reason(period: Period):
             .when((F.col("moved_at") < start) | (F.col("moved_at") >= end), "out_of_period"))
 
 
+def movement_is_clean(period: Period = DEFAULT_PERIOD):
+    """The staging checks as one conjunction (true exactly when
+    ``movement_reason`` is NULL); the quantity and date terms are simple
+    comparisons, so Spark pushes them into the Parquet scan."""
+    q = F.col("quantity")
+    return (F.upper(F.trim(F.col("movement_type"))).isin(*MOVEMENT_TYPES) & q.isNotNull() & (q > 0)
+            & (F.col("moved_at") >= F.lit(period.start).cast("timestamp_ntz"))
+            & (F.col("moved_at") < F.lit(period.end_exclusive).cast("timestamp_ntz")))
+
+
 def validate_movements(raw: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """One row per distinct movement with ``n_rows`` (raw copies) and
     ``reason`` (the first failed check, NULL when clean).
@@ -74,7 +84,7 @@ def weekly_totals_from_log(raw: DataFrame, period: Period = DEFAULT_PERIOD) -> D
     identical, so they pass or fail together), and copies are removed by a
     distinct over the five narrow columns the totals need, which dedups on the
     map side and never shuffles the free-text columns."""
-    once = (raw.where(movement_reason(period).isNull())
+    once = (raw.where(movement_is_clean(period))
             .select("movement_id", "sku_id", monday_of("moved_at").alias("week_start_date"),
                     F.upper(F.trim(F.col("movement_type"))).alias("movement_type"), "quantity")
             .distinct())

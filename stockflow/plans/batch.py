@@ -16,6 +16,7 @@ from stockflow.operators import (approx, backtest, classify, dashboard, forecast
                                  quality, replenishment, reports, staging)
 from stockflow.plans import pipeline
 from stockflow.policy import DEFAULT_PERIOD, DEFAULT_POLICY, DEFAULT_RULE
+from stockflow.streaming import sink
 from stockflow.session import materialize_counted, new_run_dir, shared_dir
 from stockflow.sources.tables import InventoryTables
 
@@ -53,8 +54,16 @@ def snapshot_quarantine(spark, data_dir):
     return quality.snapshot_quarantine(t.snapshots, t.sku_master, t.supplier_master)
 
 
-def snapshot_upsert(spark, data_dir):
-    return staging.upsert_loads(_t(spark, data_dir).snapshots)
+def snapshot_upsert(spark, data_dir, table_dir: str | None = None):
+    """Merge the feed's loads into the current snapshot table at ``table_dir``
+    (created when absent; a fresh folder under the shared folder by default)
+    and return the table. Newest loaded_at wins per SKU-week, so merging all
+    loads in one pass equals merging them day by day, and reapplying a load
+    changes nothing."""
+    path = table_dir or new_run_dir(spark, "snapshot-table")
+    sink.upsert(staging.latest_versions(_t(spark, data_dir).snapshots), path, staging.KEY, "week_start_date",
+                [F.col("loaded_at").desc()])
+    return spark.read.parquet(path).select(staging.RAW_COLUMNS)
 
 
 def snapshot_as_known_at(spark, data_dir, known_at: dt.datetime = dt.datetime(2026, 1, 1)):
