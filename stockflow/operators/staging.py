@@ -5,10 +5,11 @@ re-sends with a later ``loaded_at`` and rows loaded weeks late. The staged fact
 keeps, for every (sku_id, week_start_date), the version with the greatest
 ``loaded_at``; all measures are copied unchanged, bad values included.
 
-Partitioning: the feed is hash-partitioned by ``sku_id`` once. That single
-shuffle satisfies the per-(SKU, week) dedup window and every later per-SKU
-aggregation and window, so the SKU chain runs without another exchange. A SKU's
-rows are bounded by the number of weeks times versions, so no key is hot here.
+Skew: one (SKU, week) may arrive as a huge group of exact copies. The dedup
+is a row_number() = 1 window, which Spark plans with a *partial* group limit
+before the shuffle: each map task keeps only its newest row per SKU-week, so
+copies collapse before they are exchanged and no task receives a hot group.
+Later per-SKU aggregations shuffle only partially aggregated rows.
 """
 
 from __future__ import annotations
@@ -41,8 +42,7 @@ def latest_versions(raw: DataFrame) -> DataFrame:
     Rows equal in key and loaded_at are exact copies, so the pick is unique.
     """
     newest = Window.partitionBy(*KEY).orderBy(F.col("loaded_at").desc())
-    return (raw.repartition("sku_id")
-            .withColumn("_version", F.row_number().over(newest))
+    return (raw.withColumn("_version", F.row_number().over(newest))
             .where(F.col("_version") == 1)
             .drop("_version"))
 
