@@ -69,3 +69,23 @@ def stock_status(sku: DataFrame, p: Policy = DEFAULT_POLICY) -> DataFrame:
                           F.when(cur < rop, "Understock")
                           .when(cur > rop * F.lit(p.overstock_multiple), "Overstock")
                           .otherwise("Optimal"))
+
+
+def xyz_classes(sku: DataFrame, p: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Add ``demand_cv`` (sample deviation / mean of weekly usage) and
+    ``xyz_class``: X for steady demand (cv at most the first edge), Y up to the
+    second, Z above it or when the variability is unknown (no usage, or a
+    single week)."""
+    cv = F.try_divide(F.col("demand_std"), F.nullif(F.col("avg_weekly_demand"), F.lit(0.0)))
+    x_edge, y_edge = p.xyz_edges
+    return (sku.withColumn("demand_cv", cv)
+            .withColumn("xyz_class", F.when(F.col("demand_cv") <= x_edge, "X")
+                        .when(F.col("demand_cv") <= y_edge, "Y").otherwise("Z")))
+
+
+def abc_xyz_matrix(classified: DataFrame) -> DataFrame:
+    """SKU count and usage value per (ABC, XYZ) cell."""
+    return (classified.groupBy("abc_class", "xyz_class")
+            .agg(F.count(F.lit(1)).alias("sku_count"),
+                 F.sum(F.coalesce(F.col("total_value_used"), F.lit(0.0))).alias("usage_value"))
+            .orderBy("abc_class", "xyz_class"))

@@ -144,14 +144,42 @@ def category_month_heatmap(staged: DataFrame) -> DataFrame:
             .orderBy("category", "month"))
 
 
+FACT_MEASURES = {
+    "total_qty_used": lambda: F.sum("qty_used"),
+    "total_qty_received": lambda: F.sum("qty_received"),
+    "total_value_used": lambda: F.sum(F.col("qty_used") * F.col("unit_cost")),
+    "total_stock_value": lambda: F.sum("stock_value"),
+    "stockout_weeks": lambda: F.sum("is_stockout").cast("long"),
+    "sku_count": lambda: F.count_distinct("sku_id"),
+    "rows": lambda: F.count(F.lit(1)),
+}
+
+
+def star_slice(fact: DataFrame, by: list[str], measures: list[str], sku: DataFrame | None = None,
+               supplier: DataFrame | None = None, where: Column | None = None) -> DataFrame:
+    """Fact measures filtered and grouped by attributes of the fact or of its
+    dimensions, as the BI relationships (SKU, supplier, week) allow.
+
+    ``sku`` and ``supplier`` are dimension frames keyed by sku_id and
+    supplier_id; only the attributes named in ``by`` (or used by ``where``)
+    survive column pruning, and the joins are left joins so that facts with
+    unknown keys keep a NULL attribute group. Measures come from
+    ``FACT_MEASURES``."""
+    df = fact
+    for dim, key in ((sku, "sku_id"), (supplier, "supplier_id")):
+        if dim is not None:
+            extra = [c for c in dim.columns if c != key and c not in fact.columns]
+            df = df.join(dim.select(key, *extra), key, "left")
+    if where is not None:
+        df = df.where(where)
+    return df.groupBy(*by).agg(*[FACT_MEASURES[m]().alias(m) for m in measures])
+
+
 def usage_by_supplier_country(staged: DataFrame, supplier_master: DataFrame) -> DataFrame:
-    """Star-schema slice: usage and usage value by supplier country and category."""
-    countries = supplier_master.select("supplier_id", "country_code")
-    return (staged.join(countries, "supplier_id", "left")
-            .groupBy("country_code", "category")
-            .agg(F.sum("qty_used").alias("total_qty_used"),
-                 F.sum(F.col("qty_used") * F.col("unit_cost")).alias("total_value_used"),
-                 F.count_distinct("sku_id").alias("sku_count"))
+    """Star-schema slice: usage and usage value by supplier country and category
+    (each row's own supplier; unknown suppliers form the NULL country)."""
+    return (star_slice(staged, ["country_code", "category"], ["total_qty_used", "total_value_used", "sku_count"],
+                       supplier=supplier_master.select("supplier_id", "country_code"))
             .orderBy(F.asc_nulls_last("country_code"), "category"))
 
 

@@ -179,6 +179,17 @@ def abc_summary(spark, data_dir):
     return reports.abc_summary(_abc(_t(spark, data_dir))[0])
 
 
+def abc_xyz_classification(spark, data_dir):
+    """Per SKU: ABC class by usage value and XYZ class by demand variability."""
+    sku = classify.xyz_classes(_summary(_t(spark, data_dir), False))
+    return sku.select("sku_id", "abc_class", "xyz_class", "demand_cv", "avg_weekly_demand", "demand_std")
+
+
+def abc_xyz_matrix(spark, data_dir):
+    """SKU count and usage value per ABC x XYZ cell."""
+    return classify.abc_xyz_matrix(classify.xyz_classes(_summary(_t(spark, data_dir), False)))
+
+
 def stock_status_summary(spark, data_dir):
     return reports.stock_status_summary(_summary(_t(spark, data_dir), False))
 

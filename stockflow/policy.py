@@ -33,6 +33,8 @@ class Policy:
     dos_edges: tuple = (7, 14, 30, 60)
     moving_average_weeks: int = 4
     top_k: int = 20
+    # Upper coefficient-of-variation limits of the X and Y demand classes.
+    xyz_edges: tuple = (0.5, 1.0)
 
 
 @dataclass(frozen=True)
