@@ -136,6 +136,6 @@ def test_star_slice_filters_and_groups_by_dimension_attributes(spark):
                                  "sku_id string, supplier_id long, qty_used double, unit_cost double")
     sku = spark.createDataFrame([("a", "red"), ("b", "blue"), ("c", "red")], "sku_id string, colour string")
     sup = spark.createDataFrame([(1, "ID")], "supplier_id long, country_code string")
-    got = sorted(tuple(r) for r in star_slice(fact, ["country_code", "colour"], ["total_value_used", "sku_count"],
-                                               sku=sku, supplier=sup, where=F.col("qty_used") > 1).collect())
-    assert got == [("ID", "red", 6.0, 1), (None, "red", 4.0, 1)] or got == [(None, "red", 4.0, 1), ("ID", "red", 6.0, 1)]
+    got = {tuple(r) for r in star_slice(fact, ["country_code", "colour"], ["total_value_used", "sku_count"],
+                                         sku=sku, supplier=sup, where=F.col("qty_used") > 1).collect()}
+    assert got == {("ID", "red", 6.0, 1), (None, "red", 4.0, 1)}
