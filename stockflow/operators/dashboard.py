@@ -218,3 +218,21 @@ def stock_as_of_week(staged_raw: DataFrame, as_of) -> DataFrame:
             .agg(F.max_by(F.struct("week_start_date", "ending_stock"), "week_start_date").alias("_s"))
             .select("sku_id", F.col("_s.week_start_date").alias("stock_week"),
                     F.col("_s.ending_stock").alias("ending_stock")))
+
+
+def stock_age_profile(summary: DataFrame, as_of: Column, p: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Stock on hand at the analysis date by weeks since the SKU's last receipt:
+    SKUs, quantity and value per age band ('0-4', '5-13', '14-26', '27-52',
+    '52+' with the default edges, and 'no receipt' when the SKU never received
+    stock in the feed). Only SKUs with positive current stock count."""
+    age = (F.datediff(as_of, F.col("_last_receipt_week")) / 7).cast("int")
+    edges = list(p.age_edges)
+    band = F.when(F.col("_last_receipt_week").isNull(), "no receipt").when(age <= edges[0], f"0-{edges[0]}")
+    for lo, hi in zip(edges, edges[1:]):
+        band = band.when(age <= hi, f"{lo + 1}-{hi}")
+    band = band.otherwise(f"{edges[-1]}+")
+    return (summary.where(F.col("current_stock") > 0)
+            .groupBy(band.alias("age_band"))
+            .agg(F.count(F.lit(1)).alias("sku_count"), F.sum("current_stock").alias("stock_qty"),
+                 F.sum(F.col("current_stock") * F.col("unit_cost")).alias("stock_value"))
+            .orderBy("age_band"))

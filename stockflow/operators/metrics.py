@@ -52,6 +52,7 @@ def _statistics(with_current: Column | None) -> list[Column]:
         # Exactly one staged row per SKU can sit at the analysis date.
         aggs.append(F.max(F.when(at_last, F.col("ending_stock"))).alias("current_stock"))
         aggs.append(F.max(at_last).alias("_at_last"))
+        aggs.append(F.max(F.when(F.col("qty_received") > 0, F.col("week_start_date"))).alias("_last_receipt_week"))
     return aggs
 
 
@@ -64,7 +65,8 @@ def sku_statistics(staged: DataFrame) -> DataFrame:
 def sku_statistics_with_current(staged: DataFrame, as_of: Column | None = None) -> DataFrame:
     """sku_statistics plus ``current_stock`` (ending stock at the global last
     week, NULL for a SKU missing that week) in the same single aggregation,
-    and ``_at_last`` (whether the SKU has a row at that week).
+    and the helper columns ``_at_last`` (whether the SKU has a row at that
+    week) and ``_last_receipt_week`` (its latest week with a receipt).
 
     ``as_of`` is the analysis date; pass ``last_date(raw_feed)`` so that the
     date comes from one column of the scan instead of the staged plan.

@@ -273,6 +273,12 @@ def category_summary(spark, data_dir):
     return dashboard.category_summary(_summary(_t(spark, data_dir)))
 
 
+def stock_age_profile(spark, data_dir):
+    """Capital on hand by weeks since each SKU's last receipt."""
+    t = _t(spark, data_dir)
+    return dashboard.stock_age_profile(_summary(t), _as_of(t))
+
+
 def stock_as_of_week(spark, data_dir, as_of: dt.date = dt.date(2026, 1, 5)):
     return dashboard.stock_as_of_week(_deduped(_t(spark, data_dir)), as_of)
 

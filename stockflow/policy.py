@@ -35,6 +35,8 @@ class Policy:
     top_k: int = 20
     # Upper coefficient-of-variation limits of the X and Y demand classes.
     xyz_edges: tuple = (0.5, 1.0)
+    # Upper week limits of the stock-age bands (weeks since the last receipt).
+    age_edges: tuple = (4, 13, 26, 52)
 
 
 @dataclass(frozen=True)
