@@ -93,30 +93,6 @@ def snapshot_as_known_at(raw: DataFrame, known_at: dt.datetime) -> DataFrame:
         "sku_id", "week_start_date", "qty_used", "ending_stock", "loaded_at")
 
 
-def merge_newest(target: DataFrame, load: DataFrame) -> DataFrame:
-    """Upsert ``load`` into ``target`` by (sku_id, week_start_date): a new key is
-    inserted, an existing one replaced when the incoming loaded_at is greater.
-
-    Newest-wins is idempotent, commutative and associative, so reapplying a load
-    or applying loads in another order leaves the same target; repeats within a
-    load count once.
-    """
-    both = target.select(RAW_COLUMNS).unionByName(load.select(RAW_COLUMNS))
-    return latest_versions(both)
-
-
-def upsert_loads(raw: DataFrame, target: DataFrame | None = None) -> DataFrame:
-    """The current snapshot table after merging every daily load of ``raw``.
-
-    A load is the set of rows sharing the calendar day of loaded_at. Because
-    the merge is newest-wins, merging all loads in one pass equals merging them
-    day by day, and one shuffle replaces one job per load.
-    """
-    if target is None:
-        return latest_versions(raw.select(RAW_COLUMNS))
-    return merge_newest(target, raw)
-
-
 def latest_sku_attributes(staged_raw: DataFrame) -> DataFrame:
     """Per SKU, each attribute's latest non-NULL value over the deduplicated
     weeks; category is the feed's text trimmed, keeping its case."""

@@ -17,7 +17,7 @@ from stockflow.operators import (approx, backtest, classify, dashboard, forecast
 from stockflow.plans import pipeline
 from stockflow.policy import DEFAULT_PERIOD, DEFAULT_POLICY, DEFAULT_RULE
 from stockflow.streaming import sink
-from stockflow.session import materialize_counted, new_run_dir, shared_dir
+from stockflow.session import materialize_observed, new_run_dir, shared_dir
 from stockflow.sources.tables import InventoryTables
 
 SWEEP_FACTORS = (1.0, 1.25, 1.5, 2.0)
@@ -141,8 +141,12 @@ def days_of_stock(spark, data_dir):
 
 
 def _abc(t: InventoryTables):
-    stats, n = materialize_counted(metrics.sku_statistics(_staged(t, False)))
-    return classify.abc_classification(stats, DEFAULT_POLICY, n), n
+    usage = F.coalesce(F.col("total_value_used"), F.lit(0.0))
+    stats, info = materialize_observed(metrics.sku_statistics(_staged(t, False)), "sku-statistics",
+                                       n=F.count(F.lit(1)), total=F.sum(usage))
+    abc = classify.abc_classes(stats, DEFAULT_POLICY, n_rows=info["n"],
+                               grand_total=F.lit(info["total"]).cast("double"))
+    return abc.select("sku_id", usage.alias("usage_value"), "cum_pct_value", "abc_class"), info["n"]
 
 
 def abc_classification(spark, data_dir):

@@ -47,13 +47,6 @@ def materialize(df):
     return df.checkpoint(eager=True)
 
 
-def materialize_counted(df):
-    """``materialize`` plus the row count of the written frame (a cheap scan of
-    the checkpoint), for operators that choose a plan by size."""
-    m = materialize(df)
-    return m, m.count()
-
-
 def write_observed(df, path: str, **metrics):
     """Write ``df`` as Parquet to ``path`` (replacing it) and collect the named
     aggregate ``metrics`` (Columns) during the same job; returns the written

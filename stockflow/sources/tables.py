@@ -77,11 +77,6 @@ SCHEMAS = {
 }
 
 
-def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Select the schema's columns by name, cast to the declared types."""
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``{data_dir}/{name}.parquet`` with its declared schema.
 
