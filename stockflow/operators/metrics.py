@@ -129,6 +129,25 @@ def replenishment_metrics(sku: DataFrame, p: Policy = DEFAULT_POLICY) -> DataFra
             .transform(with_days_of_stock))
 
 
+def _statistics_resolving_last_week(staged: DataFrame, usage: Column):
+    """Per-SKU statistics whose current stock is resolved without a separate
+    job for the analysis date: the aggregation keeps each SKU's own last week
+    and the ending stock there, the write observes the greatest of those weeks
+    (the analysis date), and current stock is that ending stock only for SKUs
+    whose last week is the analysis date."""
+    per_sku = staged.groupBy("sku_id").agg(
+        *_statistics(None),
+        F.max("week_start_date").alias("_own_last_week"),
+        F.max_by("ending_stock", "week_start_date").alias("_own_last_stock"),
+        F.max(F.when(F.col("qty_received") > 0, F.col("week_start_date"))).alias("_last_receipt_week"))
+    written, info = materialize_observed(per_sku, "sku-statistics", n=F.count(F.lit(1)), total=F.sum(usage),
+                                         last_date=F.max("_own_last_week"))
+    at_last = F.coalesce(F.col("_own_last_week") == F.lit(info["last_date"]), F.lit(False))
+    stats = written.select(*STATISTIC_COLUMNS, F.when(at_last, F.col("_own_last_stock")).alias("current_stock"),
+                           at_last.alias("_at_last"), "_last_receipt_week")
+    return stats, info
+
+
 def sku_summary_full(staged: DataFrame, p: Policy = DEFAULT_POLICY,
                      as_of: Column | None = None) -> DataFrame:
     """The SKU dimension with the helper column ``_at_last`` kept for reports.
@@ -138,8 +157,11 @@ def sku_summary_full(staged: DataFrame, p: Policy = DEFAULT_POLICY,
     all read them.
     """
     usage = F.coalesce(F.col("total_value_used"), F.lit(0.0))
-    stats, info = materialize_observed(sku_statistics_with_current(staged, as_of), "sku-statistics",
-                                       n=F.count(F.lit(1)), total=F.sum(usage))
+    if as_of is None:
+        stats, info = _statistics_resolving_last_week(staged, usage)
+    else:
+        stats, info = materialize_observed(sku_statistics_with_current(staged, as_of), "sku-statistics",
+                                           n=F.count(F.lit(1)), total=F.sum(usage))
     n = info["n"]
     threshold = F.lit(slow_threshold(stats, p, n)).cast("double")
     sku = replenishment_metrics(stats, p)

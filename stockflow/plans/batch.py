@@ -40,7 +40,7 @@ def _as_of(t: InventoryTables):
 
 
 def _summary(t: InventoryTables, with_master: bool = True) -> DataFrame:
-    return metrics.sku_summary_full(_staged(t, with_master), DEFAULT_POLICY, _as_of(t))
+    return metrics.sku_summary_full(_staged(t, with_master), DEFAULT_POLICY)
 
 
 # Staging and data quality
@@ -162,8 +162,7 @@ def stock_status(spark, data_dir):
 
 
 def sku_summary(spark, data_dir):
-    t = _t(spark, data_dir)
-    return metrics.sku_summary(_staged(t), DEFAULT_POLICY, _as_of(t))
+    return metrics.sku_summary(_staged(_t(spark, data_dir)), DEFAULT_POLICY)
 
 
 def supplier_performance(spark, data_dir):
