@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stockflow.operators import (approx, backtest, classify, dashboard, forecast, ledger, metrics,
                                  quality, replenishment, reports, staging)
-from stockflow.plans import pipeline
+from stockflow.plans import outputs as weekly_outputs
 from stockflow.policy import DEFAULT_PERIOD, DEFAULT_POLICY, DEFAULT_RULE
 from stockflow.streaming import sink
 from stockflow.session import materialize_observed, new_run_dir, shared_dir
@@ -407,22 +407,22 @@ def forecast_accuracy_mape(spark, data_dir, holdout_weeks: int = 8):
 def inventory_analytics_run(spark, data_dir, out_dir: str | None = None):
     t = _t(spark, data_dir)
     out = out_dir or new_run_dir(spark, "inventory-analytics")
-    return pipeline.run_inventory_analytics(spark, t.snapshots, t.sku_master, out)
+    return weekly_outputs.run_inventory_analytics(spark, t.snapshots, t.sku_master, out)
 
 
 def _outputs_from_written_fact(spark, t: InventoryTables, work: str):
-    staged, info = pipeline.stage_to_parquet_observed(t.snapshots, t.sku_master, f"{work}/fact")
-    return pipeline.build_outputs(staged, DEFAULT_POLICY, as_of=info["last_date"])
+    staged, info = weekly_outputs.stage_to_parquet_observed(t.snapshots, t.sku_master, f"{work}/fact")
+    return weekly_outputs.build_outputs(staged, DEFAULT_POLICY, as_of=info["last_date"])
 
 
 def bi_csv_export(spark, data_dir, out_dir: str | None = None):
     t = _t(spark, data_dir)
     work = new_run_dir(spark, "bi-export")
-    return pipeline.export_csv(spark, _outputs_from_written_fact(spark, t, work), out_dir or f"{work}/csv")
+    return weekly_outputs.export_csv(spark, _outputs_from_written_fact(spark, t, work), out_dir or f"{work}/csv")
 
 
 def result_tables_materialize(spark, data_dir, database: str | None = None, location: str | None = None):
     t = _t(spark, data_dir)
     work = new_run_dir(spark, "result-tables-work")
     where = location or f"{shared_dir(spark).rstrip('/')}/result-tables"
-    return pipeline.materialize_tables(spark, _outputs_from_written_fact(spark, t, work), where, database)
+    return weekly_outputs.materialize_tables(spark, _outputs_from_written_fact(spark, t, work), where, database)

@@ -34,7 +34,7 @@ def build_outputs(staged: DataFrame, p: Policy = DEFAULT_POLICY, as_of=None,
     }
 
 
-def _write(df: DataFrame, path: str, fmt: str) -> None:
+def write_output(df: DataFrame, path: str, fmt: str) -> None:
     w = df.write.mode("overwrite")
     if fmt == "csv":
         # Values are written as they are: no trimming of padded text.
@@ -45,7 +45,7 @@ def _write(df: DataFrame, path: str, fmt: str) -> None:
         w.format(fmt).save(path)
 
 
-def _read(spark: SparkSession, path: str, fmt: str, schema=None) -> DataFrame:
+def read_output(spark: SparkSession, path: str, fmt: str, schema=None) -> DataFrame:
     if fmt == "csv":
         # Quoted values may hold line breaks; multiLine reads each part file
         # whole (the export writes one file per task, so reads stay parallel).
@@ -98,8 +98,8 @@ def export_csv(spark: SparkSession, outputs: dict[str, DataFrame], out_dir: str)
     rows = []
     for name, df in outputs.items():
         path = f"{out_dir.rstrip('/')}/{name}"
-        _write(df, path, "csv")
-        back = _read(spark, path, "csv", df.schema)
+        write_output(df, path, "csv")
+        back = read_output(spark, path, "csv", df.schema)
         rows.append((name, ",".join(df.columns), back.count()))
     return spark.createDataFrame(rows, "output_name string, header string, row_count bigint")
 

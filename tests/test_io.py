@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from stockflow.plans import pipeline
+from stockflow.plans import outputs as weekly_outputs
 from stockflow.sources.tables import SNAPSHOT_SCHEMA, read_snapshot_csv
 
 
@@ -21,12 +21,12 @@ def feed(spark):
 
 def test_csv_export_round_trip(spark, tmp_path):
     df = feed(spark)
-    report = pipeline.export_csv(spark, {"feed": df}, str(tmp_path / "out")).collect()
+    report = weekly_outputs.export_csv(spark, {"feed": df}, str(tmp_path / "out")).collect()
     assert [(r.output_name, r.row_count) for r in report] == [("feed", 3)]
     assert report[0].header == ",".join(df.columns)
-    back = pipeline._read(spark, str(tmp_path / "out" / "feed"), "csv", df.schema)
+    back = weekly_outputs.read_output(spark, str(tmp_path / "out" / "feed"), "csv", df.schema)
     assert sorted(back.collect()) == sorted(df.collect())
-    again = pipeline.export_csv(spark, {"feed": df}, str(tmp_path / "out")).collect()
+    again = weekly_outputs.export_csv(spark, {"feed": df}, str(tmp_path / "out")).collect()
     assert again[0].row_count == 3
 
 
@@ -44,8 +44,8 @@ def test_csv_reader_picks_columns_by_name(spark, tmp_path):
 def test_inventory_run_writes_five_outputs_and_overwrites(spark, tmp_path):
     df = feed(spark)
     master = spark.createDataFrame([("A1", "Fasteners")], "sku_id string, category string")
-    first = {r.output_name: r.row_count for r in pipeline.run_inventory_analytics(spark, df, master, str(tmp_path)).collect()}
-    second = {r.output_name: r.row_count for r in pipeline.run_inventory_analytics(spark, df, master, str(tmp_path)).collect()}
+    first = {r.output_name: r.row_count for r in weekly_outputs.run_inventory_analytics(spark, df, master, str(tmp_path)).collect()}
+    second = {r.output_name: r.row_count for r in weekly_outputs.run_inventory_analytics(spark, df, master, str(tmp_path)).collect()}
     assert first == second
     assert first == {"fct_inventory_weekly": 3, "dim_sku_summary": 2, "dim_supplier_performance": 2,
                      "fct_expiry_risk": 0, "fct_weekly_trend_national": 2}
@@ -53,9 +53,9 @@ def test_inventory_run_writes_five_outputs_and_overwrites(spark, tmp_path):
 
 def test_materialized_tables_replace_earlier_versions(spark, tmp_path):
     df = feed(spark)
-    outputs = pipeline.build_outputs(pipeline.stage_to_parquet(spark, df, None, str(tmp_path / "fact")))
+    outputs = weekly_outputs.build_outputs(weekly_outputs.stage_to_parquet(spark, df, None, str(tmp_path / "fact")))
     for _ in range(2):
         report = {r.table_name: r.row_count for r in
-                  pipeline.materialize_tables(spark, outputs, str(tmp_path / "tables")).collect()}
+                  weekly_outputs.materialize_tables(spark, outputs, str(tmp_path / "tables")).collect()}
     assert report["fct_inventory_weekly"] == 3
     assert spark.table("dim_sku_summary").count() == 2
