@@ -69,6 +69,25 @@ def movement_quarantine(validated: DataFrame) -> DataFrame:
             .select("movement_id", "sku_id", "moved_at", "movement_type", "quantity", "reason", "n_rows"))
 
 
+def write_staged_movements(validated: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Write clean and rejected movements in one job, partitioned by status
+    (``status=clean`` and ``status=rejected`` under ``out_dir``, replacing
+    earlier runs); returns (clean movements, rejected movements) read back."""
+    clean_cols = movement_staging(validated).columns
+    rejected_cols = movement_quarantine(validated).columns
+    status = F.when(F.col("reason").isNull(), "clean").otherwise("rejected")
+    both = validated.select(
+        "*", monday_of("moved_at").alias("week_start_date"),
+        F.when(F.col("reason").isNull(), F.upper(F.trim(F.col("movement_type"))))
+        .otherwise(F.col("movement_type")).alias("_type"), status.alias("status"))
+    both.drop("movement_type").withColumnRenamed("_type", "movement_type") \
+        .write.mode("overwrite").partitionBy("status").parquet(out_dir)
+    spark = validated.sparkSession
+    stored = spark.read.parquet(out_dir)
+    return (stored.where(F.col("status") == "clean").select(clean_cols),
+            stored.where(F.col("status") == "rejected").select(rejected_cols))
+
+
 def movement_weekly_totals(staged_moves: DataFrame) -> DataFrame:
     """Weekly demand (issues), receipts and movement count per SKU."""
     kind = F.col("movement_type")

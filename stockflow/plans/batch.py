@@ -17,7 +17,7 @@ from stockflow.operators import (approx, backtest, classify, dashboard, forecast
 from stockflow.plans import outputs as weekly_outputs
 from stockflow.policy import DEFAULT_PERIOD, DEFAULT_POLICY, DEFAULT_RULE
 from stockflow.streaming import sink
-from stockflow.session import materialize_observed, new_run_dir, shared_dir
+from stockflow.session import materialize_observed, new_run_dir, shared_dir, write_observed
 from stockflow.sources.tables import InventoryTables
 
 SWEEP_FACTORS = (1.0, 1.25, 1.5, 2.0)
@@ -49,9 +49,13 @@ def snapshot_staging(spark, data_dir):
     return _staged(_t(spark, data_dir))
 
 
-def snapshot_quarantine(spark, data_dir):
+def snapshot_quarantine(spark, data_dir, out_dir: str | None = None):
+    """Write the loaded versions that break a rule, with their reasons, to
+    their own folder (apart from the clean staged fact) and return them."""
     t = _t(spark, data_dir)
-    return quality.snapshot_quarantine(t.snapshots, t.sku_master, t.supplier_master)
+    path = out_dir or new_run_dir(spark, "snapshot-quarantine")
+    rejected = quality.snapshot_quarantine(t.snapshots, t.sku_master, t.supplier_master)
+    return write_observed(rejected, path)[0]
 
 
 def snapshot_upsert(spark, data_dir, table_dir: str | None = None):
@@ -292,8 +296,13 @@ def _validated(t: InventoryTables) -> DataFrame:
     return ledger.validate_movements(t.movements, DEFAULT_PERIOD)
 
 
-def movement_staging(spark, data_dir):
-    return ledger.movement_staging(_validated(_t(spark, data_dir)))
+def movement_staging(spark, data_dir, out_dir: str | None = None):
+    """Stage the movement log: one job writes the clean movements and the
+    rejected ones (with their reason) to separate folders under ``out_dir``;
+    returns the clean movements."""
+    path = out_dir or new_run_dir(spark, "movement-staging")
+    clean, _ = ledger.write_staged_movements(_validated(_t(spark, data_dir)), path)
+    return clean
 
 
 def movement_quarantine(spark, data_dir):
