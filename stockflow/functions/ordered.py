@@ -1,25 +1,20 @@
 """Order statistics over a whole frame without a one-partition window.
 
-A running sum "ordered by value over the whole table" (the Pareto curve) and an
-exact interpolated percentile both need a global order. Spark plans a window
-with no PARTITION BY, or an exact ``percentile`` aggregate, in a single task,
-which does not survive a catalogue of billions of SKUs.
-
-Both helpers instead cut the value axis into *value buckets*: a monotone code of
-the value (sign, then about 64 steps per power of two). Bucket codes are a
-deterministic function of the value alone, so no sampling pass is needed and a
-re-executed task always computes the same buckets. The set of possible codes is
-bounded (about 270,000 whatever the data size), so the per-bucket summary is
-small by construction and is the only thing broadcast. The final work runs as a
-window partitioned by bucket, in parallel.
-
-Values of exactly 0 (and NULL treated as 0) form one bucket whose running sum
-does not depend on the order inside it, so that bucket is additionally split by a
-hash of the key; SKUs without usage therefore never land in one task.
+A running sum "ordered by value over the whole table" (the Pareto curve), a
+unique rank in that order and an exact interpolated percentile all need a
+global order. Spark plans a window with no PARTITION BY, or an exact
+``percentile`` aggregate, in a single task.
 
 When the caller knows the frame is small (``n_rows`` at most
-``SINGLE_TASK_ROWS``), one sorted task is cheaper than the three shuffles of
-the bucketed plan, and its memory is bounded by that check.
+``SINGLE_TASK_ROWS``), one sorted task is the cheapest plan and its memory is
+bounded by that check. Otherwise the frame is sorted with Spark's distributed
+sort: range partitioning on the full sort key (value, then key) balances the
+partitions by sampling, so even a huge group of tied values is split by key.
+The sorted rows are written once with their partition index and in-partition
+position; per-partition counts and sums (one row per partition, so small)
+give each partition's offset; the global position or running sum is the
+offset plus the in-partition one. Everything stays in the JVM, and a
+re-executed task reads the same written positions.
 """
 
 from __future__ import annotations
@@ -27,9 +22,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-STEPS_PER_OCTAVE = 64
-_POSITIVE = 1 << 24
-ZERO_SPLIT = 256
 SINGLE_TASK_ROWS = 2_000_000
 
 
@@ -37,16 +29,33 @@ def _fits_one_task(n_rows: int | None) -> bool:
     return n_rows is not None and n_rows <= SINGLE_TASK_ROWS
 
 
-def _octave(x: Column) -> Column:
-    return F.floor(F.log2(x) * STEPS_PER_OCTAVE)
+def sorted_positions(df: DataFrame, order: list[Column], amount: Column | None = None) -> DataFrame:
+    """``df`` sorted by ``order`` across the cluster, with ``_part`` (partition
+    of the sort), ``_pos`` (position inside it), ``_offset`` (rows in all
+    earlier partitions) and, when ``amount`` is given, ``_amount`` and
+    ``_amount_offset`` (its sum over all earlier partitions)."""
+    from stockflow.session import materialize
+
+    sorted_df = df.orderBy(*order)
+    if amount is not None:
+        sorted_df = sorted_df.withColumn("_amount", amount)
+    ordered = materialize(sorted_df.withColumn("_part", F.spark_partition_id())
+                          .withColumn("_pos", F.monotonically_increasing_id()
+                                      - F.shiftleft(F.col("_part").cast("long"), 33)))
+    aggs = [F.count(F.lit(1)).alias("_size")]
+    if amount is not None:
+        aggs.append(F.sum("_amount").alias("_part_amount"))
+    sizes = ordered.groupBy("_part").agg(*aggs)
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    cols = ["_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset")]
+    if amount is not None:
+        cols.append(F.coalesce(F.sum("_part_amount").over(before), F.lit(0.0)).alias("_amount_offset"))
+    # One row per partition of the sort: the window and the broadcast are small.
+    return ordered.join(F.broadcast(sizes.select(*cols)), "_part")
 
 
-def value_bucket(v: Column) -> Column:
-    """Monotone non-decreasing bucket code of a double (NULL gives NULL)."""
-    return (F.when(v > 0, F.lit(_POSITIVE) + _octave(v))
-            .when(v < 0, F.lit(-_POSITIVE) - _octave(-v))
-            .when(v == 0, F.lit(0))
-            .cast("long"))
+def _descending(value: str, key: str) -> list[Column]:
+    return [F.col(value).desc(), F.col(key).asc()]
 
 
 def descending_running_sum(df: DataFrame, value: str, key: str, out: str,
@@ -57,22 +66,25 @@ def descending_running_sum(df: DataFrame, value: str, key: str, out: str,
     """
     v = F.col(value)
     if _fits_one_task(n_rows):
-        whole = Window.orderBy(v.desc(), F.col(key).asc()).rowsBetween(
-            Window.unboundedPreceding, Window.currentRow)
+        whole = Window.orderBy(*_descending(value, key)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return df.withColumn(out, F.sum(v).over(whole))
-    d = df.withColumn("_vb", value_bucket(v))
-    per_bucket = d.groupBy("_vb").agg(F.sum(value).alias("_vb_sum"))
-    # Bounded by the number of possible codes, so a single ordered window is cheap.
-    before = Window.orderBy(F.col("_vb").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(
-        "_vb", F.coalesce(F.sum("_vb_sum").over(before), F.lit(0.0)).alias("_vb_offset"))
-    split = F.when(v == 0, F.pmod(F.xxhash64(F.col(key)), F.lit(ZERO_SPLIT))).otherwise(F.lit(0))
-    inside = (Window.partitionBy("_vb", "_vb_split").orderBy(v.desc(), F.col(key).asc())
+    inside = (Window.partitionBy("_part").orderBy("_pos")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (d.join(F.broadcast(offsets), "_vb")
-            .withColumn("_vb_split", split)
-            .withColumn(out, F.col("_vb_offset") + F.sum(v).over(inside))
-            .drop("_vb", "_vb_offset", "_vb_split"))
+    return (sorted_positions(df, _descending(value, key), v)
+            .withColumn(out, F.col("_amount_offset") + F.sum("_amount").over(inside))
+            .drop("_part", "_pos", "_offset", "_amount", "_amount_offset"))
+
+
+def descending_rank(df: DataFrame, value: str, key: str, out: str,
+                    n_rows: int | None = None) -> DataFrame:
+    """Add ``out``: the 1-based position in the order ``value`` descending,
+    ``key`` ascending. Unique, so ties get consecutive ranks by key."""
+    if _fits_one_task(n_rows):
+        whole = Window.orderBy(*_descending(value, key))
+        return df.withColumn(out, F.row_number().over(whole).cast("long"))
+    return (sorted_positions(df, _descending(value, key))
+            .withColumn(out, (F.col("_offset") + F.col("_pos") + 1).cast("long"))
+            .drop("_part", "_pos", "_offset"))
 
 
 def exact_percentile(df: DataFrame, value: str, q: float, out: str = "percentile",
@@ -81,66 +93,16 @@ def exact_percentile(df: DataFrame, value: str, q: float, out: str = "percentile
     linearly interpolated between order statistics (PERCENTILE_CONT). NULL when
     there is no value.
 
-    Counts per value bucket locate the one or two buckets that hold the ranks
-    floor(q (n-1)) and ceil(q (n-1)); only rows of those buckets are ranked.
-    A bucket whose values are all equal answers without ranking at all.
-    """
-    if _fits_one_task(n_rows):
-        return df.agg(F.percentile(F.col(value), F.lit(q)).alias(out))
-    v = df.select(F.col(value).alias("_v")).where(F.col("_v").isNotNull()).withColumn(
-        "_vb", value_bucket(F.col("_v")))
-    buckets = v.groupBy("_vb").agg(F.count("*").alias("_cnt"), F.min("_v").alias("_lo"),
-                                   F.max("_v").alias("_hi"))
-    upto = Window.orderBy("_vb").rowsBetween(Window.unboundedPreceding, -1)
-    total = Window.partitionBy(F.lit(1))
-    b = (buckets.withColumn("_start", F.coalesce(F.sum("_cnt").over(upto), F.lit(0)))
-         .withColumn("_n", F.sum("_cnt").over(total))
-         .withColumn("_pos", F.lit(q) * (F.col("_n") - 1)))
-    ranks = b.select(F.floor("_pos").alias("_r"), F.col("_pos")).union(
-        b.select(F.ceil("_pos").alias("_r"), F.col("_pos"))).distinct()
-    # The bucket holding each wanted rank.
-    wanted = (b.join(F.broadcast(ranks.select("_r").distinct()),
-                     (F.col("_r") >= F.col("_start")) & (F.col("_r") < F.col("_start") + F.col("_cnt")))
-              .select("_vb", "_r", "_start", "_lo", "_hi", "_pos"))
-    easy = wanted.where(F.col("_lo") == F.col("_hi")).select("_r", "_pos", F.col("_lo").alias("_val"))
-    hard = wanted.where(F.col("_lo") != F.col("_hi"))
-    rank_in = Window.partitionBy("_vb").orderBy("_v")
-    ranked = (v.join(F.broadcast(hard.select("_vb").distinct()), "_vb")
-              .withColumn("_rank", F.row_number().over(rank_in) - 1)
-              .join(F.broadcast(hard), "_vb")
-              .where(F.col("_rank") == F.col("_r") - F.col("_start"))
-              .select("_r", "_pos", F.col("_v").alias("_val")))
-    picked = easy.unionByName(ranked)
-    lo = F.min_by("_val", "_r")
-    hi = F.max_by("_val", "_r")
-    frac = F.first("_pos") - F.floor(F.first("_pos"))
-    return picked.agg((lo + (hi - lo) * frac).alias(out))
-
-
-def descending_rank(df: DataFrame, value: str, key: str, out: str,
-                    n_rows: int | None = None) -> DataFrame:
-    """Add ``out``: the 1-based position in the order ``value`` descending,
-    ``key`` ascending. Unique, so ties get consecutive ranks by key.
-
-    Large frames use Spark's distributed sort (range partitioning). The sorted
-    rows are materialised once with their partition index and in-partition
-    position, so the per-partition counts and the positions come from the same
-    partitioning; the rank is the count of all earlier partitions plus the
-    position. Everything stays in the JVM.
+    Large frames are sorted once; the two order statistics around
+    q x (n - 1) are picked by their global position, with no ranking window.
     """
+    values = df.select(F.col(value).alias("_v")).where(F.col("_v").isNotNull())
     if _fits_one_task(n_rows):
-        whole = Window.orderBy(F.col(value).desc(), F.col(key).asc())
-        return df.withColumn(out, F.row_number().over(whole).cast("long"))
-    from stockflow.session import materialize
-
-    ordered = materialize(df.orderBy(F.col(value).desc(), F.col(key).asc())
-                          .withColumn("_part", F.spark_partition_id())
-                          .withColumn("_pos", F.monotonically_increasing_id()
-                                      - F.shiftleft(F.col("_part").cast("long"), 33)))
-    sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per partition of the sort, so this window and broadcast are small.
-    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    return (ordered.join(F.broadcast(offsets), "_part")
-            .withColumn(out, (F.col("_offset") + F.col("_pos") + 1).cast("long"))
-            .drop("_part", "_pos", "_offset"))
+        return values.agg(F.percentile(F.col("_v"), F.lit(q)).alias(out))
+    placed = sorted_positions(values, [F.col("_v").asc()])
+    n = placed.agg(F.count(F.lit(1))).scalar()
+    pos = F.lit(q) * (n - 1)
+    rank = F.col("_offset") + F.col("_pos")
+    picked = placed.where((rank == F.floor(pos)) | (rank == F.ceil(pos))).select(rank.alias("_r"), "_v")
+    lo, hi = F.min_by("_v", "_r"), F.max_by("_v", "_r")
+    return picked.agg((lo + (hi - lo) * (pos - F.floor(pos))).alias(out))

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from stockflow.functions.ordered import descending_rank, descending_running_sum, exact_percentile, value_bucket
+from stockflow.functions.ordered import descending_rank, descending_running_sum, exact_percentile
 
 values = st.lists(st.one_of(st.sampled_from([0.0, 1.0, 2.5, -3.0, 1e6]),
                             st.floats(-1e9, 1e9, allow_nan=False, allow_infinity=False)),
@@ -44,17 +44,17 @@ def test_bucketed_percentile(spark, vals, q):
     assert got == pytest.approx(float(np.percentile(vals, q * 100)), rel=1e-9, abs=1e-6)
 
 
-def test_bucket_code_is_monotone(spark):
-    vals = sorted([-1e12, -5.0, -1.0, -0.5, 0.0, 1e-300, 0.5, 1.0, 1.0000001, 3.0, 7.9, 8.0, 1e12])
-    df = spark.createDataFrame([(v,) for v in vals], "v double")
-    codes = [r.c for r in df.select(value_bucket(df.v).alias("c")).collect()]
-    assert codes == sorted(codes)
-
-
-def test_zero_heavy_frame_spreads_the_zero_bucket(spark):
-    rows = [(f"z{i:05d}", 0.0) for i in range(3000)] + [("big", 5.0), ("mid", 2.0)]
+@pytest.mark.parametrize("tie", [0.0, 3.0])
+def test_huge_tie_group_is_split_by_key(spark, tie):
+    rows = [(f"z{i:05d}", tie) for i in range(3000)] + [("big", 5.0), ("mid", 4.0)]
     df = spark.createDataFrame(rows, "k string, v double")
-    got = {r.k: r.s for r in descending_running_sum(df, "v", "k", "s").collect()}
-    assert got["big"] == 5.0 and got["mid"] == 7.0 and got["z00000"] == 7.0 and got["z02999"] == 7.0
-    ranks = {r.k: r.r for r in descending_rank(df, "v", "k", "r").collect()}
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        summed = descending_running_sum(df, "v", "k", "s")
+        got = {r.k: r.s for r in summed.collect()}
+        ranks = {r.k: r.r for r in descending_rank(df, "v", "k", "r").collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert got["big"] == 5.0 and got["mid"] == 9.0
+    assert got["z00000"] == 9.0 + tie and got["z02999"] == 9.0 + 3000 * tie
     assert ranks["big"] == 1 and ranks["z00000"] == 3 and ranks["z02999"] == 3002
