@@ -10,11 +10,18 @@ the batch size plus one group, and a group is never split.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
+# The pandas functions run in Python workers. Shipping the package's code by
+# value means workers need no installed copy of it (a job submitted from a
+# notebook or a zip-less deployment works the same).
+cloudpickle.register_pickle_by_value(sys.modules["stockflow"])
+
 
 def _complete_groups(key: str, fn: Callable[[pd.DataFrame], pd.DataFrame]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
