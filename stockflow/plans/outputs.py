@@ -8,6 +8,8 @@ of once per output, and the run survives losing executors after that point.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,18 +22,21 @@ OUTPUT_NAMES = ["fct_inventory_weekly", "dim_sku_summary", "dim_supplier_perform
 
 
 def build_outputs(staged: DataFrame, p: Policy = DEFAULT_POLICY, as_of=None,
-                  ordered: bool = True) -> dict[str, DataFrame]:
-    """The five outputs over a staged fact. ``as_of`` (a date) is the analysis
-    date when already known; as a literal it also reaches the Parquet scan as
-    a pushed filter. The SKU dimension materialises its small per-SKU frame."""
+                  ordered: bool = True, only: str | None = None) -> dict[str, DataFrame]:
+    """The five outputs over a staged fact (or just ``only``). ``as_of`` (a
+    date) is the analysis date when already known; as a literal it also
+    reaches the Parquet scan as a pushed filter. The SKU dimension
+    materialises its small per-SKU frame when it is built."""
     at = staging.last_date(staged) if as_of is None else F.lit(as_of)
-    return {
-        "fct_inventory_weekly": staged,
-        "dim_sku_summary": metrics.sku_summary(staged, p, at),
-        "dim_supplier_performance": reports.supplier_performance(staged, ordered),
-        "fct_expiry_risk": reports.expiry_risk(staged, at, p),
-        "fct_weekly_trend_national": reports.weekly_trend(staged, ordered),
+    builders = {
+        "fct_inventory_weekly": lambda: staged,
+        "dim_sku_summary": lambda: metrics.sku_summary(staged, p, at),
+        "dim_supplier_performance": lambda: reports.supplier_performance(staged, ordered),
+        "fct_expiry_risk": lambda: reports.expiry_risk(staged, at, p),
+        "fct_weekly_trend_national": lambda: reports.weekly_trend(staged, ordered),
     }
+    names = [only] if only else OUTPUT_NAMES
+    return {name: builders[name]() for name in names}
 
 
 def write_output(df: DataFrame, path: str, fmt: str) -> None:
@@ -77,9 +82,17 @@ def write_outputs(spark: SparkSession, raw: DataFrame, sku_master: DataFrame, ou
     paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in OUTPUT_NAMES}
     staged, info = stage_to_parquet_observed(raw, sku_master, paths["fct_inventory_weekly"])
     counts = {"fct_inventory_weekly": info["rows"]}
-    outputs = build_outputs(staged, p, as_of=info["last_date"], ordered=False)
-    for name in OUTPUT_NAMES[1:]:
-        counts[name] = write_observed(outputs[name], paths[name], rows=F.count(F.lit(1)))[1]["rows"]
+    rest = OUTPUT_NAMES[1:]
+
+    def write(name: str) -> int:
+        # Built inside the thread: the SKU dimension runs its own small jobs.
+        df = build_outputs(staged, p, as_of=info["last_date"], ordered=False, only=name)[name]
+        return write_observed(df, paths[name], rows=F.count(F.lit(1)))[1]["rows"]
+
+    # The four outputs only read the written fact, so their jobs are submitted
+    # together and Spark runs their stages side by side.
+    with ThreadPoolExecutor(max_workers=len(rest)) as pool:
+        counts.update(zip(rest, pool.map(write, rest)))
     return counts
 
 
@@ -95,12 +108,14 @@ def export_csv(spark: SparkSession, outputs: dict[str, DataFrame], out_dir: str)
     """Write each output as headered CSV (one folder each, replacing earlier
     exports; NULL as an empty field, dates as yyyy-MM-dd) and report the
     header and the data lines read back."""
-    rows = []
-    for name, df in outputs.items():
+    def export(item):
+        name, df = item
         path = f"{out_dir.rstrip('/')}/{name}"
         write_output(df, path, "csv")
-        back = read_output(spark, path, "csv", df.schema)
-        rows.append((name, ",".join(df.columns), back.count()))
+        return name, ",".join(df.columns), read_output(spark, path, "csv", df.schema).count()
+
+    with ThreadPoolExecutor(max_workers=max(1, len(outputs))) as pool:
+        rows = list(pool.map(export, outputs.items()))
     return spark.createDataFrame(rows, "output_name string, header string, row_count bigint")
 
 
@@ -112,11 +127,14 @@ def materialize_tables(spark: SparkSession, outputs: dict[str, DataFrame], locat
     Tables are external with a fixed folder, so a rerun (even from a session
     whose catalog forgot the table) replaces the same data instead of failing
     on a leftover managed folder or leaving a second copy."""
-    rows = []
-    for name, df in outputs.items():
+    def save(item):
+        name, df = item
         table = f"{database}.{name}" if database else name
         df.write.mode("overwrite").option("path", f"{location.rstrip('/')}/{name}").saveAsTable(table)
-        rows.append((name, spark.table(table).count()))
+        return name, spark.table(table).count()
+
+    with ThreadPoolExecutor(max_workers=max(1, len(outputs))) as pool:
+        rows = list(pool.map(save, outputs.items()))
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
