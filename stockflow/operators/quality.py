@@ -90,30 +90,30 @@ def snapshot_quarantine(raw: DataFrame, sku_master: DataFrame, supplier_master:
                         tolerance: float = TOLERANCE) -> DataFrame:
     """Every loaded version (sku_id, week, loaded_at) that breaks a rule, once
     per rule broken: repeated, superseded, bad_expiry, missing_measure,
-    negative_stock, unbalanced, unknown_supplier, unknown_sku."""
+    negative_stock, unbalanced, unknown_supplier, unknown_sku.
+
+    The row-level rules are evaluated before grouping (copies of a version are
+    identical), so versions aggregate plain flags with a partial hash
+    aggregate instead of carrying text through the shuffle."""
     key = ["sku_id", "week_start_date", "loaded_at"]
+    text = F.trim(F.col("expiry_date"))
+    row_rules = {
+        "bad_expiry": F.col("expiry_date").isNotNull() & (text != "")
+        & (~text.rlike(ISO_DATE) | parse_iso_date("expiry_date").isNull()),
+        "missing_measure": F.col("qty_used").isNull() | F.col("unit_cost").isNull() | F.col("lead_time_days").isNull(),
+        "negative_stock": F.col("ending_stock") < 0,
+        "unbalanced": F.col("qty_used").isNotNull() & (F.abs(_imbalance()) > tolerance),
+    }
     versions = raw.groupBy(*key).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        *[F.first(c).alias(c) for c in ("supplier_id", "beginning_stock", "qty_received", "qty_used",
-                                         "ending_stock", "unit_cost", "lead_time_days", "expiry_date")])
+        F.count(F.lit(1)).alias("n_rows"), F.max("supplier_id").alias("supplier_id"),
+        *[F.max(F.coalesce(rule, F.lit(False))).alias(name) for name, rule in row_rules.items()])
     newest = Window.partitionBy("sku_id", "week_start_date")
     known_supplier = supplier_master.select("supplier_id", F.lit(True).alias("_known_supplier"))
     known_sku = sku_master.select("sku_id", F.lit(True).alias("_known_sku"))
-    text = F.trim(F.col("expiry_date"))
-    checks = [
-        ("repeated", F.col("n_rows") > 1),
-        ("superseded", F.col("loaded_at") < F.col("_newest")),
-        ("bad_expiry", F.col("expiry_date").isNotNull() & (text != "")
-         & (~text.rlike(ISO_DATE) | parse_iso_date("expiry_date").isNull())),
-        ("missing_measure", F.col("qty_used").isNull() | F.col("unit_cost").isNull()
-         | F.col("lead_time_days").isNull()),
-        ("negative_stock", F.col("ending_stock") < 0),
-        ("unbalanced", F.col("qty_used").isNotNull() & (F.abs(_imbalance()) > tolerance)),
-        ("unknown_supplier", F.col("_known_supplier").isNull()),
-        ("unknown_sku", F.col("_known_sku").isNull()),
-    ]
-    reasons = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]),
-                       lambda r: r.isNotNull())
+    checks = [("repeated", F.col("n_rows") > 1), ("superseded", F.col("loaded_at") < F.col("_newest"))]
+    checks += [(name, F.col(name)) for name in row_rules]
+    checks += [("unknown_supplier", F.col("_known_supplier").isNull()), ("unknown_sku", F.col("_known_sku").isNull())]
+    reasons = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]), lambda r: r.isNotNull())
     return (versions.join(known_supplier, "supplier_id", "left").join(known_sku, "sku_id", "left")
             .withColumn("_newest", F.max("loaded_at").over(newest))
             .select(*key, "n_rows", F.explode(reasons).alias("reason"))
