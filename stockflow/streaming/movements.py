@@ -21,9 +21,12 @@ from stockflow.sources.tables import MOVEMENT_SCHEMA
 from stockflow.streaming.sink import key_bucket, upsert
 
 LOAD_DISORDER = "45 days"
+# Load files per micro-batch: bounds a batch when a backlog has built up.
+FILES_PER_BATCH = 100
 
 
-def read_movement_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = 1) -> DataFrame:
+def read_movement_stream(spark: SparkSession, source_dir: str,
+                         files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
     reader = spark.readStream.schema(MOVEMENT_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -53,7 +56,7 @@ def _quarantine(validated: DataFrame, quarantine_dir: str, checkpoint: str) -> N
 
 def track_weekly_movements(spark: SparkSession, source_dir: str, table_dir: str, quarantine_dir: str,
                            checkpoint: str, period: Period = DEFAULT_PERIOD,
-                           files_per_batch: int | None = 1) -> None:
+                           files_per_batch: int | None = FILES_PER_BATCH) -> None:
     """Weekly issues, receipts and movement counts per SKU, kept current from
     the stream; rejected movements are written to ``quarantine_dir``."""
     validated = _validated(read_movement_stream(spark, source_dir, files_per_batch), period)
@@ -76,7 +79,7 @@ def weekly_movements_table(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def track_book_stock(spark: SparkSession, source_dir: str, table_dir: str, checkpoint: str,
-                     period: Period = DEFAULT_PERIOD, files_per_batch: int | None = 1) -> None:
+                     period: Period = DEFAULT_PERIOD, files_per_batch: int | None = FILES_PER_BATCH) -> None:
     """Running book stock (receipts minus issues) and last movement time per
     SKU and store, from clean movements, each counted once."""
     signed = F.when(F.col("movement_type") == "RECEIPT", F.col("quantity")).otherwise(-F.col("quantity"))

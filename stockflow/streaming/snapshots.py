@@ -15,9 +15,12 @@ from stockflow.sources.tables import SNAPSHOT_SCHEMA
 from stockflow.streaming.sink import key_bucket, read_table_or_none, replace_partitions, upsert
 
 KEY = ["sku_id", "week_start_date"]
+# Load files per micro-batch: bounds a batch when a backlog has built up.
+FILES_PER_BATCH = 100
 
 
-def read_snapshot_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = 1) -> DataFrame:
+def read_snapshot_stream(spark: SparkSession, source_dir: str,
+                         files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
     """The landing folder as a stream, with the declared schema (no inference)."""
     reader = spark.readStream.schema(SNAPSHOT_SCHEMA)
     if files_per_batch:
@@ -31,7 +34,7 @@ def _run(writer, checkpoint: str) -> None:
 
 
 def ingest_snapshots(spark: SparkSession, source_dir: str, table_dir: str, checkpoint: str,
-                     files_per_batch: int | None = 1) -> None:
+                     files_per_batch: int | None = FILES_PER_BATCH) -> None:
     """Upsert every micro-batch into the current snapshot table (partitioned by
     week), newest loaded_at winning; processes what has landed, then stops."""
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -45,7 +48,7 @@ def current_snapshots(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def track_current_stock(spark: SparkSession, source_dir: str, table_dir: str, checkpoint: str,
-                        files_per_batch: int | None = 1) -> None:
+                        files_per_batch: int | None = FILES_PER_BATCH) -> None:
     """Keep, per SKU, its latest week and that week's newest ending stock.
 
     A streaming aggregation holds the state: the maximum of
@@ -68,7 +71,7 @@ def current_stock_table(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def track_stockout_alerts(spark: SparkSession, source_dir: str, table_dir: str, checkpoint: str,
-                          files_per_batch: int | None = 1) -> None:
+                          files_per_batch: int | None = FILES_PER_BATCH) -> None:
     """One alert per SKU-week whose versions ever showed ending stock exactly 0:
     raised at the first such load, cleared when the newest version is non-zero.
 
@@ -104,7 +107,7 @@ def weekly_totals(snapshots: DataFrame) -> DataFrame:
 
 
 def track_weekly_trend(spark: SparkSession, source_dir: str, snapshot_dir: str, trend_dir: str,
-                       checkpoint: str, files_per_batch: int | None = 1) -> None:
+                       checkpoint: str, files_per_batch: int | None = FILES_PER_BATCH) -> None:
     """Keep the national weekly trend current: each micro-batch upserts its
     versions into the snapshot table, then recomputes only the weeks it
     touched (partition-pruned) and replaces those weeks in the trend table."""
