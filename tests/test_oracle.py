@@ -34,3 +34,22 @@ def test_every_oracle_names_a_job():
     streaming = {"snapshot_stream_ingest", "current_stock_stream", "stockout_alert_stream",
                  "weekly_trend_stream", "movement_stream_weekly_totals", "movement_stream_running_stock"}
     assert set(ORACLES) - set(BATCH_JOBS) <= streaming
+
+
+HEADLINE = ["snapshot_staging", "sku_summary", "supplier_performance", "expiry_risk", "weekly_trend",
+            "stock_ledger"]
+
+
+@pytest.fixture(scope="module")
+def mid(test_data_dir):
+    folder = f"{test_data_dir}/sf0.01"
+    return folder, duckdb_over(folder)
+
+
+@pytest.mark.parametrize("name", [n for n in HEADLINE if n in ORACLES])
+def test_headline_jobs_match_oracle_at_larger_scale(spark, mid, name):
+    folder, con = mid
+    expected = con.execute(ORACLES[name]).df()
+    got = getattr(batch, name)(spark, folder).toPandas()
+    problem = diff_frames(got, expected)
+    assert problem is None, f"{name}: {problem}"
