@@ -75,13 +75,14 @@ def write_staged_movements(validated: DataFrame, out_dir: str) -> tuple[DataFram
     earlier runs); returns (clean movements, rejected movements) read back."""
     clean_cols = movement_staging(validated).columns
     rejected_cols = movement_quarantine(validated).columns
-    status = F.when(F.col("reason").isNull(), "clean").otherwise("rejected")
-    both = validated.select(
-        "*", monday_of("moved_at").alias("week_start_date"),
-        F.when(F.col("reason").isNull(), F.upper(F.trim(F.col("movement_type"))))
-        .otherwise(F.col("movement_type")).alias("_type"), status.alias("status"))
-    both.drop("movement_type").withColumnRenamed("_type", "movement_type") \
-        .write.mode("overwrite").partitionBy("status").parquet(out_dir)
+    clean = F.col("reason").isNull()
+    kind = F.when(clean, F.upper(F.trim(F.col("movement_type")))).otherwise(F.col("movement_type"))
+    both = validated.withColumns({
+        "week_start_date": monday_of("moved_at"),
+        "movement_type": kind,
+        "status": F.when(clean, "clean").otherwise("rejected"),
+    })
+    both.write.mode("overwrite").partitionBy("status").parquet(out_dir)
     spark = validated.sparkSession
     stored = spark.read.parquet(out_dir)
     return (stored.where(F.col("status") == "clean").select(clean_cols),
