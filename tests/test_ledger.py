@@ -5,6 +5,8 @@ import random
 
 import pandas as pd
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from stockflow.operators import backtest, ledger
 from stockflow.policy import DEFAULT_RULE, Period
@@ -110,3 +112,31 @@ def test_backtest_equals_loop(spark, batch_rows):
         want = truth[(r.cover_factor, r.sku_id, r.week_start_date)]
         have = (r.beginning_stock, r.qty_received, r.demand, r.qty_used, r.ending_stock, r.order_qty)
         assert have == pytest.approx(want, abs=1e-9)
+
+
+flows = st.lists(st.tuples(st.integers(0, 12), st.sampled_from([0.0, 0.1, 2.5, 7.0, 30.0]),
+                           st.sampled_from([0.0, 0.1, 5.0, 40.0])), max_size=25)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(flows, st.sampled_from([0.0, 3.3, 20.0]))
+def test_ledger_invariants(spark, events, opening):
+    calendar = weeks(PERIOD)
+    weekly = {}
+    for w, d, r in events:
+        prev = weekly.get(calendar[w], (0.0, 0.0))
+        weekly[calendar[w]] = (prev[0] + d, prev[1] + r)
+    rows = [("s", w, d, r) for w, (d, r) in weekly.items()]
+    weekly_df = spark.createDataFrame(rows, "sku_id string, week_start_date date, demand double, received double")
+    master = spark.createDataFrame([("s", opening)], "sku_id string, opening_stock double")
+    got = sorted(ledger.stock_ledger(weekly_df, master, PERIOD).collect(), key=lambda r: r.week_start_date)
+    assert len(got) == len(calendar)
+    previous_end = opening
+    for r in got:
+        assert r.beginning_stock == pytest.approx(previous_end, abs=1e-9)
+        assert r.beginning_stock + r.qty_received - r.qty_used == pytest.approx(r.ending_stock, abs=1e-9)
+        assert r.ending_stock >= 0 and r.qty_used <= r.demand + 1e-9
+        assert r.lost_demand == pytest.approx(r.demand - r.qty_used, abs=1e-9)
+        if r.lost_demand > 1e-9:
+            assert r.ending_stock == 0.0
+        previous_end = r.ending_stock
