@@ -10,6 +10,8 @@ needs padding, and a sequence holds documents that resemble each other.
 from __future__ import annotations
 
 import os
+from array import array
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -17,11 +19,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.functions.ordered import sorted_positions
-from stockflow.llm.hashing import mix, slices, text_bytes, word_hashes
+from stockflow.llm.hashing import mix, slices, word_hashes
 from stockflow.llm.storage import stored, worker_cached
 
 DIMENSIONS, BITS = 4, 8
-_CACHED = 1_000_000
+_CACHED = 1_500_000
 
 
 def project(texts: pa.Array) -> np.ndarray:
@@ -61,30 +63,50 @@ def hilbert_keys(points: np.ndarray, bits: int = BITS) -> np.ndarray:
     return key
 
 
-def _encoder(path: str):
-    """Token ids of a batch of texts, as little-endian 32-bit bytes. White space
-    always separates tokens of this tokenizer, so ids are kept per word in a
-    bounded cache and joined."""
-    def load():
+def _byte_letters() -> dict[int, str]:
+    """How byte-level tokenizers write each byte as a character: printable ones
+    as themselves, the others, in order, from 256 on."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = (b for b in range(256) if b not in printable)
+    return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
+
+
+class WordIds(dict):
+    """Token ids (little-endian 32-bit) of words, encoded when first met.
+
+    White space always separates tokens of this tokenizer, and so does the change
+    from letters to punctuation. A word of lower-case letters passes its
+    normaliser and splitter unchanged, so its vocabulary model alone, which is
+    faster, encodes it.
+    """
+
+    def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
-        return Tokenizer.from_file(path), {}
-    tokenizer, known = worker_cached(f"ids:{path}", load)
-
-    def encode(texts: list[bytes]) -> list[bytes]:
-        if len(known) > _CACHED:
-            known.clear()
-        # The tokenizer lower-cases, except in its special tokens, which all hold "<|".
-        split = [(t if b"<|" in t else t.lower()).split() for t in texts]
-        new = list(set().union(*split) - known.keys())
-        # Lower-case ASCII letters pass its normaliser and splitter unchanged.
-        letters = [w for w in new if w.isalpha() and w.islower()]
-        known.update((w, np.array([t.id for t in tokenizer.model.tokenize(w.decode())], dtype="<u4").tobytes()) for w in letters)
-        rest = [w for w in new if w not in known]
-        found = tokenizer.encode_batch_fast([w.decode() for w in rest], add_special_tokens=False)
-        known.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(rest, found))
-        return [b"".join(map(known.__getitem__, words)) for words in split]
-    return encode
+        super().__init__()
+        self.tokenizer, self.letters = Tokenizer.from_file(path), _byte_letters()
+
+    def __missing__(self, word: bytes) -> bytes:
+        stem = word.rstrip(b".,")
+        if word.isalpha() and word.islower():
+            found = self._model_ids(word.decode())
+        elif stem and stem != word and stem.decode().lower()[-1].isalnum():
+            found = self[stem] + self[word[len(stem):]]
+        elif (text := word.decode()).isalpha() and text == text.lower() and is_normalized("NFC", text):
+            found = self._model_ids(word.decode("latin-1").translate(self.letters))
+        else:
+            found = array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        self[word] = found
+        return found
+
+    def _model_ids(self, letters: str) -> bytes:
+        return array("I", [t.id for t in self.tokenizer.model.tokenize(letters)]).tobytes()
+
+    def encode(self, text: bytes) -> bytes:
+        """All ids of a text. The tokenizer lower-cases, except in its special tokens, which all hold "<|"."""
+        if len(self) > _CACHED:
+            self.clear()
+        return b"".join(map(self.__getitem__, (text if b"<|" in text else text.lower()).split()))
 
 
 def tokenized(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
@@ -93,11 +115,11 @@ def tokenized(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def run(batches):
-        encode = _encoder(tokenizer_path)
+        words = worker_cached(f"ids:{tokenizer_path}", lambda: WordIds(tokenizer_path))
         for batch in batches:
             for part in slices(batch, "text"):
                 texts = part.column("text").fill_null("")
-                ids = [x + end for x in encode(texts.cast(pa.binary()).to_pylist())]
+                ids = [words.encode(t) + end for t in texts.cast(pa.binary()).to_pylist()]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(hilbert_keys(project(texts))),
                      pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())],
