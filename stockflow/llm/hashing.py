@@ -76,6 +76,11 @@ def find_words(texts: pa.Array, separators: np.ndarray = _SPACE, stems: tuple[in
     if not n:
         none = np.zeros(0, dtype=np.int64)
         return np.zeros((1 + len(stems), 0) if stems else 0, dtype=np.uint64), np.zeros(len(at), dtype=np.int64), none, none
+    if n > 4 * _SLICE_BYTES and len(texts) > 1:  # keeps working arrays small
+        half = len(texts) // 2
+        a, b = find_words(texts[:half], separators, stems), find_words(texts[half:], separators, stems)
+        return (np.concatenate([a[0], b[0]], axis=-1), np.concatenate([a[1], b[1][1:] + a[1][-1]]),
+                *(np.concatenate([x, y + at[half]]) for x, y in zip(a[2:], b[2:])))
     space = separators[data]
     first = np.zeros(n + 1, dtype=bool)
     first[at] = True

@@ -4,12 +4,14 @@ A document is its set of distinct word shingles. Its sketch has one register
 per bucket of the hash space: the smallest hash there, kept as its number of
 leading zeros and a few mantissa bits. Bands of registers bring likely pairs
 together; the share of equal registers, corrected for chance collisions,
-estimates their similarity; pairs that can still reach the threshold are
-checked on their full shingle sets.
-
-Equal sets are collapsed before banding. Members of a band bucket are compared
-in blocks of bounded size, and a block returns only the pairs likely to be
-links, so neither a large group of copies nor a large bucket meets in one task.
+estimates their similarity. Pairs that can still reach the threshold form
+clusters, inside which documents are compared on their full shingle sets.
+
+Equal sets are collapsed before banding. Members of a band bucket, and of a
+cluster, are compared in blocks of bounded size, so no large group meets in one
+task. A block returns only as many pairs as it takes to connect what is linked
+in it, so the output grows with the documents, not with their pairs, and no
+document is cut off from any other that it is linked with.
 """
 
 from __future__ import annotations
@@ -22,11 +24,12 @@ from pyspark.sql import functions as F
 
 from stockflow.functions.grouped import group_layout, map_key_groups
 from stockflow.llm.hashing import mix, shingle_sets, slices
-from stockflow.llm.storage import stored
+from stockflow.llm.storage import broadcast_if_small, stored
 
 #: 32 bands of 8 registers bring a pair of similarity 0.85 together with a chance of 99.996 %.
 BUCKETS, BANDS, MANTISSA = 256, 32, 10
 ROWS = BUCKETS // BANDS
+BORROWED = np.uint16(1 << 15)
 #: Chance that the registers of two different smallest hashes are equal.
 COLLISION = 0.35 / 2**MANTISSA
 #: A pair is checked if its estimate is at most so many standard errors below the threshold.
@@ -40,30 +43,35 @@ _DONORS = mix(np.arange(1, BUCKETS * BUCKETS + 1, dtype=np.uint64)).reshape(BUCK
 
 
 def compress(values: np.ndarray) -> np.ndarray:
-    """Hashes of _VALUE_BITS bits as leading zeros (6 bits) and the MANTISSA bits after the first one."""
+    """Hashes of _VALUE_BITS bits as leading zeros (5 bits; more than 31 do not
+    occur in practice) and the MANTISSA bits after the first one."""
     length = np.frexp(values.astype(np.float64))[1].astype(np.int64)
     length -= (values >> np.maximum(length - 1, 0).astype(np.uint64)) == 0  # the conversion may round up
     shift = length - 1 - MANTISSA
     top = (values >> np.maximum(shift, 0).astype(np.uint64)) << np.maximum(-shift, 0).astype(np.uint64)
-    return (((_VALUE_BITS - length) << MANTISSA) | (top.astype(np.int64) & (2**MANTISSA - 1))).astype(np.uint16)
+    return ((np.minimum(_VALUE_BITS - length, 31) << MANTISSA) | (top.astype(np.int64) & (2**MANTISSA - 1))).astype(np.uint16)
 
 
 def registers(shingles: np.ndarray) -> np.ndarray:
-    """The sketch of a non-empty sorted set of hashes. An empty bucket takes the
+    """The sketch of a non-empty sorted set of hashes. An empty bucket borrows the
     register of the first filled one in its own fixed order, so that small sets
-    can be banded and compared like large ones."""
+    can be banded like large ones; the BORROWED bit marks it."""
     at = np.searchsorted(shingles, _STARTS)
     full = np.append(at[1:], len(shingles)) > at
     out = np.zeros(BUCKETS, dtype=np.uint16)
     out[full] = compress(shingles[at[full]] & np.uint64(2**_VALUE_BITS - 1))
     if not full.all():
-        out[~full] = out[np.where(full, _DONORS[~full], BUCKETS).argmin(1)]
+        out[~full] = out[np.where(full, _DONORS[~full], BUCKETS).argmin(1)] | BORROWED
     return out
 
 
-def similarity(equal_share):
-    """Jaccard similarity estimated from the share of equal registers."""
-    return np.maximum(0, (equal_share - COLLISION) / (1 - COLLISION))
+def similarity(one: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Jaccard similarity of one sketch with others, estimated from the equal share
+    of the buckets that either set fills, and the number of these buckets."""
+    own, theirs = one < BORROWED, others < BORROWED
+    filled = (theirs | own).sum(1)
+    equal = ((others == one) & own).sum(1) / filled
+    return np.maximum(0, (equal - COLLISION) / (1 - COLLISION)), filled
 
 
 def sketches(docs: DataFrame, shingle_words: int) -> DataFrame:
@@ -86,81 +94,110 @@ def sketches(docs: DataFrame, shingle_words: int) -> DataFrame:
 def _band_keys(batches):
     """One row per document and band: the band's registers as a key."""
     for batch in batches:
-        regs = np.frombuffer(b"".join(batch.column("registers").to_pylist()), dtype=np.uint16).reshape(-1, BANDS, ROWS)
+        regs = np.frombuffer(b"".join(batch.column("registers").to_pylist()), dtype=np.uint16).reshape(-1, BANDS, ROWS) & ~BORROWED
         keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), regs.shape[:2])
         for i in range(ROWS):
             keys = mix(keys * np.uint64(65_599) + regs[:, :, i])
         yield pa.RecordBatch.from_pydict({"doc_id": pa.array(np.repeat(batch.column("doc_id").to_numpy(), BANDS)),
-                                          "band": pa.array(np.tile(np.arange(BANDS, dtype=np.int32), len(regs))),
                                           "key": pa.array(keys.reshape(-1).view(np.int64))})
 
 
-def _likely_pairs(threshold: float):
-    """Pairs within the complete blocks of a batch whose estimate can reach the
-    threshold, each only in the first band that the two documents share."""
+def connecting_pairs(n: int, linked) -> list[tuple[int, int]]:
+    """Pairs that connect all of 0 to ``n`` - 1 that links connect. ``linked(i,
+    others)`` tells which of the others are linked with i; it is asked only about
+    those not yet connected with anything before i."""
+    left, out = np.arange(n), []
+    while len(left):
+        reached, left = [int(left[0])], left[1:]
+        while reached and len(left):
+            i = reached.pop()
+            near = linked(i, left)
+            out += [(i, j) for j in left[near].tolist()]
+            reached += left[near].tolist()
+            left = left[~near]
+    return out
+
+
+def _in_blocks(compare):
+    """Apply ``compare(rows) -> linked`` to each complete block and return connecting pairs."""
     def run(rows: pd.DataFrame) -> pd.DataFrame:
-        regs = np.frombuffer(b"".join(rows["registers"]), dtype=np.uint16).reshape(-1, BUCKETS)
-        ids, sizes, chunk = (rows[c].to_numpy() for c in ("doc_id", "n_shingles", "chunk"))
-        two_chunks, band = rows["two_chunks"].to_numpy(), rows["band"].to_numpy()
+        ids, chunk, across = (rows[c].to_numpy() for c in ("doc_id", "chunk", "across"))
         starts, lengths, _, _ = group_layout(rows["block"])
-        left, right = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
-        for start, n in zip(starts[lengths > 1], lengths[lengths > 1]):
-            for i in range(start, start + n - 1):
-                others = np.arange(i + 1, start + n)
-                if two_chunks[i]:
-                    others = others[chunk[others] != chunk[i]]
-                smaller, larger = np.minimum(sizes[others], sizes[i]), np.maximum(sizes[others], sizes[i])
-                least = threshold - ERRORS * np.sqrt(threshold * (1 - threshold) / np.minimum(smaller, BUCKETS))
-                others = others[(smaller >= threshold * larger - 1e-9)
-                                & (similarity((regs[others] == regs[i]).mean(1)) >= least)]
-                left.append(np.full(len(others), i))
-                right.append(others)
-        a, b = np.concatenate(left), np.concatenate(right)
-        shared = (regs[a] == regs[b]).reshape(-1, BANDS, ROWS).all(2)
-        first = shared.argmax(1) == band[a] if len(a) else np.zeros(0, dtype=bool)
-        return pd.DataFrame({"a": np.minimum(ids[a], ids[b])[first], "b": np.maximum(ids[a], ids[b])[first]})
+        pairs = [np.zeros((0, 2), dtype=np.int64)]
+        for start, n in zip(starts[lengths > 1].tolist(), lengths[lengths > 1].tolist()):
+            linked, chunks = compare(rows.iloc[start:start + n]), chunk[start:start + n]
+            if across[start]:
+                found = connecting_pairs(n, lambda i, others: linked(i, others) & (chunks[others] != chunks[i]))
+            else:
+                found = connecting_pairs(n, linked)
+            if found:
+                pairs.append(ids[start + np.array(found)])
+        return pd.DataFrame(np.concatenate(pairs), columns=["a", "b"])
     return run
 
 
-def likely_pairs(sets: DataFrame, threshold: float) -> DataFrame:
-    """Pairs (``a`` < ``b``) of ``sets`` (``doc_id``, ``n_shingles``, ``registers``) worth a full check."""
-    keys = sets.select("doc_id", "registers").mapInArrow(_band_keys, "doc_id long, band int, key long")
-    buckets = keys.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where(F.col("members") > 1)
-    # A large bucket's members fall into chunks; each pair of chunks is a block.
+def _likely(threshold: float):
+    def compare(rows: pd.DataFrame):
+        regs = np.frombuffer(b"".join(rows["registers"]), dtype=np.uint16).reshape(-1, BUCKETS)
+        sizes = rows["n_shingles"].to_numpy()
+
+        def linked(i, others):
+            estimate, filled = similarity(regs[i], regs[others])
+            # Each filled bucket shows one shingle of the union; what none shows is left to chance.
+            union = (sizes[others] + sizes[i]) / (1 + threshold)
+            error = np.sqrt(threshold * (1 - threshold) / filled * np.maximum(0, 1 - filled / union))
+            return estimate >= threshold - ERRORS * error - 1 / filled
+        return linked
+    return compare
+
+
+def _confirmed(threshold: float):
+    def compare(rows: pd.DataFrame):
+        sizes = rows["shingles"].str.len().to_numpy() // 8
+        at = np.concatenate([[0], np.cumsum(sizes)])
+        _, shingles = np.unique(np.frombuffer(b"".join(rows["shingles"]), dtype=np.uint64), return_inverse=True)
+        held = np.zeros(shingles.max() + 1, dtype=np.int64)
+
+        def linked(i, others):
+            held[shingles[at[i]:at[i + 1]]] = 1
+            common = np.add.reduceat(held[shingles], at[:-1])[others]
+            held[shingles[at[i]:at[i + 1]]] = 0
+            return common >= threshold * (sizes[i] + sizes[others] - common) - 1e-9
+        return linked
+    return compare
+
+
+def _blocks(members: DataFrame) -> DataFrame:
+    """``members`` (``key``, ``doc_id``) of keys with two or more, dealt into
+    chunks of about BLOCK; each chunk, and each two chunks (``across``), is a block."""
+    counts = members.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where(F.col("members") > 1)
     n = F.ceil(F.col("members") / BLOCK).cast("int")
-    member = (keys.join(buckets, "key").withColumn("chunk", F.pmod(F.xxhash64("doc_id"), n).cast("int"))
-              .withColumn("other", F.explode(F.sequence(F.lit(0), n - 1)))
-              .select("doc_id", "band", "chunk", (F.col("chunk") != F.col("other")).alias("two_chunks"),
-                      F.xxhash64("key", F.least("chunk", "other"), F.greatest("chunk", "other")).alias("block")))
-    rows = member.join(sets.select("doc_id", "n_shingles", "registers"), "doc_id")
-    return map_key_groups(rows, "block", "doc_id", _likely_pairs(threshold), "a long, b long").distinct()
+    return (members.join(counts, "key").withColumn("chunk", F.pmod(F.xxhash64("doc_id"), n).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), n - 1)))
+            .select("doc_id", "chunk", (F.col("chunk") != F.col("other")).alias("across"),
+                    F.xxhash64("key", F.least("chunk", "other"), F.greatest("chunk", "other")).alias("block")))
 
 
-def _links(threshold: float):
-    def run(batches):
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("set_a").to_pylist(), batch.column("set_b").to_pylist()):
-                x, y = np.frombuffer(x, dtype=np.uint64), np.frombuffer(y, dtype=np.uint64)
-                common = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(common >= threshold * (len(x) + len(y) - common) - 1e-9)
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-    return run
+def likely_clusters(sets: DataFrame, threshold: float) -> DataFrame:
+    """``doc_id`` and ``component_id`` of all documents of ``sets`` (``doc_id``,
+    ``n_shingles``, ``registers``) whose sketches leave room for a link."""
+    keys = sets.select("doc_id", "registers").mapInArrow(_band_keys, "doc_id long, key long")
+    rows = _blocks(keys).join(sets, "doc_id")
+    return components(map_key_groups(rows, "block", "doc_id", _in_blocks(_likely(threshold)), "a long, b long"))
 
 
-def confirmed_links(docs: DataFrame, pairs: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
-    """The ``pairs`` whose full shingle sets are similar enough."""
+def confirmed_groups(docs: DataFrame, clusters: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
+    """``doc_id`` and ``component_id`` of all documents in ``clusters`` that are linked by their full shingle sets."""
     def full_sets(batches):
         for batch in batches:
             for part in slices(batch, "text"):
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array([s.tobytes() for s in shingle_sets(part.column("text"), shingle_words)], pa.binary())],
                     names=["doc_id", "shingles"])
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = (docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id")
-            .mapInArrow(full_sets, "doc_id long, shingles binary"))
-    return (pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-            .mapInArrow(_links(threshold), "a long, b long").distinct())
+    sets = (docs.select(F.col("doc_id").cast("long"), "text").join(broadcast_if_small(clusters.select("doc_id")), "doc_id")
+            .mapInArrow(full_sets, "doc_id long, shingles binary").where(F.length("shingles") > 0))
+    rows = _blocks(clusters.select("doc_id", F.col("component_id").alias("key"))).join(sets, "doc_id")
+    return components(map_key_groups(rows, "block", "doc_id", _in_blocks(_confirmed(threshold)), "a long, b long"))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -168,7 +205,7 @@ def components(links: DataFrame) -> DataFrame:
     in ``links`` (``a``, ``b``), by alternating star contractions: each id's larger
     neighbours, then its smaller ones, are tied to the smallest of them. The
     number of rounds grows with the logarithm of the largest component."""
-    edges, before = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), "links"), None
+    edges, before = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links"), None
     while True:
         both = edges.unionAll(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
@@ -201,8 +238,7 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, shingle_words
     classes = some.groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
     first = stored(some.join(classes, "set_key").where(F.col("doc_id") == F.col("first_id"))
                    .select("doc_id", "n_shingles", "registers"), "distinct-sets")
-    pairs = stored(likely_pairs(first, threshold), "likely-pairs")
-    groups = components(confirmed_links(docs, pairs, shingle_words, threshold)).toDF("first_id", "group_id")
+    groups = confirmed_groups(docs, likely_clusters(first, threshold), shingle_words, threshold).toDF("first_id", "group_id")
     ids = found.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_key")).alias("set_key"))
     return (ids.join(classes, "set_key", "left").join(groups, "first_id", "left")
             .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("group_id", "first_id", "doc_id")).alias("component_id")))

@@ -7,6 +7,7 @@ import types
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stockflow.session import new_run_dir
 
@@ -24,6 +25,12 @@ def stored(df: DataFrame, name: str, partition_by: str | None = None) -> DataFra
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def broadcast_if_small(ids: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """``ids``, a column of numbers, marked for broadcast if a count finds at most
+    ``max_rows`` (some megabytes); with more, Spark joins by a shuffle."""
+    return F.broadcast(ids) if ids.count() <= max_rows else ids
+
+
 def worker_cached(name: str, make):
     """``make()``, once per Python worker process. Task functions reach the
     workers by value, so a module's own globals do not outlive a task; a
