@@ -5,16 +5,13 @@ unique rank in that order and an exact interpolated percentile all need a
 global order. Spark plans a window with no PARTITION BY, or an exact
 ``percentile`` aggregate, in a single task.
 
-When the caller knows the frame is small (``n_rows`` at most
-``SINGLE_TASK_ROWS``), one sorted task is the cheapest plan and its memory is
-bounded by that check. Otherwise the frame is sorted with Spark's distributed
-sort: range partitioning on the full sort key (value, then key) balances the
-partitions by sampling, so even a huge group of tied values is split by key.
-The sorted rows are written once with their partition index and in-partition
-position; per-partition counts and sums (one row per partition, so small)
-give each partition's offset; the global position or running sum is the
-offset plus the in-partition one. Everything stays in the JVM, and a
-re-executed task reads the same written positions.
+So the frame is sorted with Spark's distributed sort: range partitioning on the
+full sort key (value, then key) balances the partitions by sampling, so even a
+huge group of tied values is split by key. The sorted rows are written once with
+their partition index and in-partition position; per-partition counts and sums
+(one row per partition, so small) give each partition's offset; the global
+position or running sum is the offset plus the in-partition one. Everything
+stays in the JVM, and a re-executed task reads the same written positions.
 """
 
 from __future__ import annotations
@@ -22,12 +19,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SINGLE_TASK_ROWS = 2_000_000
-
-
-def _fits_one_task(n_rows: int | None) -> bool:
-    return n_rows is not None and n_rows <= SINGLE_TASK_ROWS
-
 
 def sorted_positions(df: DataFrame, order: list[Column], amount: Column | None = None) -> DataFrame:
     """``df`` sorted by ``order`` across the cluster, with ``_part`` (partition
@@ -58,47 +49,35 @@ def _descending(value: str, key: str) -> list[Column]:
     return [F.col(value).desc(), F.col(key).asc()]
 
 
-def descending_running_sum(df: DataFrame, value: str, key: str, out: str,
-                           n_rows: int | None = None) -> DataFrame:
+def descending_running_sum(df: DataFrame, value: str, key: str, out: str) -> DataFrame:
     """Add ``out`` = sum of ``value`` over all rows ordered before or at this one,
     ordering by ``value`` descending then ``key`` ascending (a ROWS frame, so
     tied values get distinct, key-ordered running sums). ``value`` must not be NULL.
     """
-    v = F.col(value)
-    if _fits_one_task(n_rows):
-        whole = Window.orderBy(*_descending(value, key)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return df.withColumn(out, F.sum(v).over(whole))
     inside = (Window.partitionBy("_part").orderBy("_pos")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (sorted_positions(df, _descending(value, key), v)
+    return (sorted_positions(df, _descending(value, key), F.col(value))
             .withColumn(out, F.col("_amount_offset") + F.sum("_amount").over(inside))
             .drop("_part", "_pos", "_offset", "_amount", "_amount_offset"))
 
 
-def descending_rank(df: DataFrame, value: str, key: str, out: str,
-                    n_rows: int | None = None) -> DataFrame:
+def descending_rank(df: DataFrame, value: str, key: str, out: str) -> DataFrame:
     """Add ``out``: the 1-based position in the order ``value`` descending,
     ``key`` ascending. Unique, so ties get consecutive ranks by key."""
-    if _fits_one_task(n_rows):
-        whole = Window.orderBy(*_descending(value, key))
-        return df.withColumn(out, F.row_number().over(whole).cast("long"))
     return (sorted_positions(df, _descending(value, key))
             .withColumn(out, (F.col("_offset") + F.col("_pos") + 1).cast("long"))
             .drop("_part", "_pos", "_offset"))
 
 
-def exact_percentile(df: DataFrame, value: str, q: float, out: str = "percentile",
-                     n_rows: int | None = None) -> DataFrame:
+def exact_percentile(df: DataFrame, value: str, q: float, out: str = "percentile") -> DataFrame:
     """One-row frame holding the ``q`` percentile of non-NULL ``value``,
     linearly interpolated between order statistics (PERCENTILE_CONT). NULL when
     there is no value.
 
-    Large frames are sorted once; the two order statistics around
+    The values are sorted once; the two order statistics around
     q x (n - 1) are picked by their global position, with no ranking window.
     """
     values = df.select(F.col(value).alias("_v")).where(F.col("_v").isNotNull())
-    if _fits_one_task(n_rows):
-        return values.agg(F.percentile(F.col("_v"), F.lit(q)).alias(out))
     placed = sorted_positions(values, [F.col("_v").asc()])
     n = placed.agg(F.count(F.lit(1))).scalar()
     pos = F.lit(q) * (n - 1)

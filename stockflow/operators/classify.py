@@ -10,7 +10,7 @@ from stockflow.policy import DEFAULT_POLICY, Policy
 
 
 def abc_classes(sku: DataFrame, p: Policy = DEFAULT_POLICY, value: str = "total_value_used",
-                n_rows: int | None = None, grand_total: float | None = None) -> DataFrame:
+                grand_total: float | None = None) -> DataFrame:
     """Add ``cum_pct_value`` and ``abc_class``.
 
     SKUs are ordered by usage value (NULL as 0) descending, ties by sku_id; the
@@ -25,7 +25,7 @@ def abc_classes(sku: DataFrame, p: Policy = DEFAULT_POLICY, value: str = "total_
     elif not isinstance(grand_total, Column):
         grand_total = F.lit(float(grand_total))
     with_running = descending_running_sum(sku.withColumn("_usage_value", usage),
-                                          "_usage_value", "sku_id", "_running", n_rows)
+                                          "_usage_value", "sku_id", "_running")
     share = F.try_divide(F.col("_running"), F.nullif(grand_total, F.lit(0.0)))
     cls = (F.when(share <= p.abc_a, "A").when(share <= p.abc_b, "B").otherwise("C"))
     return (with_running.withColumn("cum_pct_value", share)
@@ -33,27 +33,27 @@ def abc_classes(sku: DataFrame, p: Policy = DEFAULT_POLICY, value: str = "total_
             .drop("_running", "_usage_value"))
 
 
-def abc_classification(sku: DataFrame, p: Policy = DEFAULT_POLICY, n_rows: int | None = None) -> DataFrame:
+def abc_classification(sku: DataFrame, p: Policy = DEFAULT_POLICY) -> DataFrame:
     """sku_id, usage_value, cum_pct_value, abc_class."""
-    return (abc_classes(sku, p, n_rows=n_rows)
+    return (abc_classes(sku, p)
             .select("sku_id", F.coalesce(F.col("total_value_used"), F.lit(0.0)).alias("usage_value"),
                     "cum_pct_value", "abc_class"))
 
 
-def slow_threshold(sku: DataFrame, p: Policy = DEFAULT_POLICY, n_rows: int | None = None):
+def slow_threshold(sku: DataFrame, p: Policy = DEFAULT_POLICY):
     """The slow-mover threshold as a number (one small job): the interpolated
     ``slow_quantile`` of the SKUs' mean weekly usage."""
-    return exact_percentile(sku, "avg_weekly_demand", p.slow_quantile, "t", n_rows).first()[0]
+    return exact_percentile(sku, "avg_weekly_demand", p.slow_quantile, "t").first()[0]
 
 
-def slow_mover_flag(sku: DataFrame, p: Policy = DEFAULT_POLICY, n_rows: int | None = None,
+def slow_mover_flag(sku: DataFrame, p: Policy = DEFAULT_POLICY,
                     threshold: float | None = None) -> DataFrame:
     """is_slow_mover: mean usage at or below the interpolated ``slow_quantile``
     of all SKUs' mean usage and current stock above ``slow_multiple`` x the
     reorder point. Any NULL makes it false; never NULL. ``threshold`` may be
     passed when already computed; otherwise it is a scalar subquery."""
     if threshold is None:
-        threshold = exact_percentile(sku, "avg_weekly_demand", p.slow_quantile, "t", n_rows).scalar()
+        threshold = exact_percentile(sku, "avg_weekly_demand", p.slow_quantile, "t").scalar()
     elif not isinstance(threshold, Column):
         threshold = F.lit(float(threshold))
     slow = ((F.col("avg_weekly_demand") <= threshold)

@@ -37,7 +37,7 @@ def pareto_curve(abc: DataFrame, n_rows: int | None = None) -> DataFrame:
     the number of SKUs when already known, picks the ranking plan and saves
     counting them again."""
     n_all = abc.agg(F.count(F.lit(1))).scalar() if n_rows is None else F.lit(n_rows)
-    return (descending_rank(abc, "usage_value", "sku_id", "value_rank", n_rows)
+    return (descending_rank(abc, "usage_value", "sku_id", "value_rank")
             .withColumn("cum_pct_skus", F.col("value_rank") / n_all)
             .select("sku_id", "value_rank", "usage_value", "cum_pct_value", "cum_pct_skus", "abc_class"))
 

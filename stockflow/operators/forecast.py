@@ -38,12 +38,16 @@ def moving_average_forecast_error(staged_raw: DataFrame, weeks: int = 4) -> Data
     return scored.groupBy("sku_id").agg(F.count("_ape").alias("scored_weeks"), F.avg("_ape").alias("mape"))
 
 
-def weekly_series(staged_raw: DataFrame, until=None) -> DataFrame:
-    """Dense weekly usage per SKU from its first to last week (up to ``until``
-    when given); missing or NULL weeks stay NULL, so the model skips them."""
-    src = staged_raw if until is None else staged_raw.where(F.col("week_start_date") <= until)
-    span = src.groupBy("sku_id").agg(F.min("week_start_date").alias("_a"), F.max("week_start_date").alias("_b"))
-    weeks = span.select("sku_id", F.explode(F.sequence("_a", "_b", F.expr("INTERVAL 7 DAYS"))).alias("week_start_date"))
+def weekly_series(staged_raw: DataFrame, until=None, active_weeks: int = 13) -> DataFrame:
+    """Dense weekly usage per SKU from its first week to ``until`` (by default
+    the latest week of the feed, so that all forecasts start there); missing or
+    NULL weeks stay NULL, so the model skips them. SKUs without a row in the
+    last ``active_weeks`` weeks have ended and are left out."""
+    end = staged_raw.agg(F.max("week_start_date")).first()[0] if until is None else until
+    src = staged_raw.where(F.col("week_start_date") <= F.lit(end))
+    span = (src.groupBy("sku_id").agg(F.min("week_start_date").alias("_a"), F.max("week_start_date").alias("_b"))
+            .where(F.col("_b") > F.date_sub(F.lit(end), 7 * active_weeks)))
+    weeks = span.select("sku_id", F.explode(F.sequence("_a", F.lit(end), F.expr("INTERVAL 7 DAYS"))).alias("week_start_date"))
     return weeks.join(src.select("sku_id", "week_start_date", "qty_used"), ["sku_id", "week_start_date"], "left")
 
 
@@ -61,7 +65,7 @@ def holt_forecast(pdf: pd.DataFrame, horizon: int, alphas: Sequence[float] = ALP
     g = len(grid)
     a = np.array([p[0] for p in grid])[None, :]
     b = np.array([p[1] for p in grid])[None, :]
-    first = np.nan_to_num(y[:, 0])
+    first = np.nan_to_num(y[np.arange(k), (~np.isnan(y)).argmax(axis=1)])
     slope = np.zeros(k) if w < 2 else np.nan_to_num(y[:, 1] - y[:, 0])
     level = np.repeat(first[:, None], g, axis=1)
     trend = np.repeat(slope[:, None], g, axis=1)
@@ -92,8 +96,8 @@ def holt_forecast(pdf: pd.DataFrame, horizon: int, alphas: Sequence[float] = ALP
 
 
 def demand_forecast(staged_raw: DataFrame, horizon: int = 4, until=None) -> DataFrame:
-    """Weekly usage forecast per SKU for the ``horizon`` weeks after its last
-    recorded week (or after ``until``)."""
+    """Weekly usage forecast per active SKU for the ``horizon`` weeks after the
+    latest week of the feed (or after ``until``)."""
     series = weekly_series(staged_raw, until)
     return map_key_groups(series, "sku_id", "week_start_date",
                           lambda pdf: holt_forecast(pdf, horizon), FORECAST_SCHEMA)

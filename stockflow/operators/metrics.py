@@ -161,12 +161,11 @@ def sku_summary_full(staged: DataFrame, p: Policy = DEFAULT_POLICY,
         stats, info = _statistics_resolving_last_week(staged, usage)
     else:
         stats, info = materialize_observed(sku_statistics_with_current(staged, as_of), "sku-statistics",
-                                           n=F.count(F.lit(1)), total=F.sum(usage))
-    n = info["n"]
-    threshold = F.lit(slow_threshold(stats, p, n)).cast("double")
+                                           total=F.sum(usage))
+    threshold = F.lit(slow_threshold(stats, p)).cast("double")
     sku = replenishment_metrics(stats, p)
-    sku = abc_classes(sku, p, n_rows=n, grand_total=F.lit(info["total"]).cast("double"))
-    sku = slow_mover_flag(sku, p, n_rows=n, threshold=threshold)
+    sku = abc_classes(sku, p, grand_total=F.lit(info["total"]).cast("double"))
+    sku = slow_mover_flag(sku, p, threshold=threshold)
     return stock_status(sku, p)
 
 

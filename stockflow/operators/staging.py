@@ -88,7 +88,7 @@ def last_date(feed: DataFrame):
 
 def snapshot_as_known_at(raw: DataFrame, known_at: dt.datetime) -> DataFrame:
     """The fact as it was known at ``known_at``: later loads and corrections ignored."""
-    known = raw.where(F.col("loaded_at") <= F.lit(known_at).cast("timestamp_ntz"))
+    known = raw.where(F.col("loaded_at") <= F.lit(known_at.isoformat(sep=" ")).cast("timestamp_ntz"))
     return latest_versions(known).select(
         "sku_id", "week_start_date", "qty_used", "ending_stock", "loaded_at")
 

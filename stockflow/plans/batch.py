@@ -167,7 +167,7 @@ def _abc(t: InventoryTables):
     usage = F.coalesce(F.col("total_value_used"), F.lit(0.0))
     stats, info = materialize_observed(metrics.sku_statistics(_staged(t, False)), "sku-statistics",
                                        n=F.count(F.lit(1)), total=F.sum(usage))
-    abc = classify.abc_classes(stats, DEFAULT_POLICY, n_rows=info["n"],
+    abc = classify.abc_classes(stats, DEFAULT_POLICY,
                                grand_total=F.lit(info["total"]).cast("double"))
     return abc.select("sku_id", usage.alias("usage_value"), "cum_pct_value", "abc_class"), info["n"]
 
@@ -497,8 +497,8 @@ def bi_csv_export(spark, data_dir, out_dir: str | None = None):
 
 
 def result_tables_materialize(spark, data_dir, database: str | None = None, location: str | None = None):
-    """The five outputs as named catalog tables, replaced on every run."""
+    """The five outputs as named catalog tables in the warehouse folder, replaced on every run of any session."""
     t = _t(spark, data_dir)
     work = new_run_dir(spark, "result-tables-work")
-    where = location or f"{shared_dir(spark).rstrip('/')}/result-tables"
+    where = location or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/result-tables"
     return weekly_outputs.materialize_tables(spark, _outputs_from_written_fact(spark, t, work), where, database)

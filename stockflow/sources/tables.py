@@ -93,10 +93,14 @@ def read_snapshot_csv(spark: SparkSession, path: str) -> DataFrame:
 
     Everything is read as text first, then cast by name; Spark applies a supplied
     CSV schema by position, which would silently misplace reordered columns.
-    ``expiry_date`` stays text for the staging step to parse leniently.
+    ``expiry_date`` stays text for the staging step to parse leniently. A missing
+    column is an error, except ``loaded_at``, which older files lack.
     """
     raw = (spark.read.option("header", True).option("inferSchema", False).option("escape", '"')
            .option("multiLine", True).csv(path))
+    missing = [name for name in SNAPSHOT_SCHEMA.fieldNames() if name not in (*raw.columns, "loaded_at")]
+    if missing:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
     cols = []
     for f in SNAPSHOT_SCHEMA.fields:
         c = F.col(f.name) if f.name in raw.columns else F.lit(None)

@@ -1,12 +1,10 @@
 """Streaming jobs over the goods-movement log.
 
-Each movement counts once however often it arrives: copies are removed by
-Spark's streaming deduplication on ``movement_id`` within a watermark on
-``loaded_at`` (copies of a movement share their load time, so the dedup state
-only spans the allowed disorder of loads, not the whole history). Movements
-that fail the staging checks go to a quarantine folder through the
-exactly-once file sink. Totals are streaming aggregations in update mode,
-upserted per micro-batch into their result tables.
+Each movement counts once however often and however late it arrives: clean
+movements are merged by ``movement_id`` into a table partitioned by week, and
+the result is recomputed for the weeks that a micro-batch touches. Replaying a
+batch changes nothing. Movements that fail the staging checks go to a
+quarantine folder through the exactly-once file sink.
 """
 
 from __future__ import annotations
@@ -18,9 +16,8 @@ from stockflow.functions.columns import monday_of
 from stockflow.operators.ledger import movement_reason
 from stockflow.policy import DEFAULT_PERIOD, Period
 from stockflow.sources.tables import MOVEMENT_SCHEMA
-from stockflow.streaming.sink import key_bucket, upsert
+from stockflow.streaming.sink import partition_values, replace_partitions, upsert
 
-LOAD_DISORDER = "45 days"
 # Load files per micro-batch: bounds a batch when a backlog has built up.
 FILES_PER_BATCH = 100
 
@@ -37,15 +34,23 @@ def _validated(stream: DataFrame, period: Period) -> DataFrame:
     return stream.withColumn("reason", movement_reason(period))
 
 
-def _clean_once(validated: DataFrame) -> DataFrame:
-    # Watermarks need a session-zoned timestamp; loaded_at has no zone.
-    return (validated.where(F.col("reason").isNull())
-            .withColumn("_load_time", F.col("loaded_at").cast("timestamp"))
-            .withWatermark("_load_time", LOAD_DISORDER)
-            .dropDuplicatesWithinWatermark(["movement_id"])
-            .drop("_load_time")
-            .withColumn("movement_type", F.upper(F.trim("movement_type")))
-            .withColumn("week_start_date", monday_of("moved_at")))
+def _follow(validated: DataFrame, summarise, table_dir: str, checkpoint: str) -> None:
+    """Keep ``summarise(movements)`` at ``table_dir``, one partition per week;
+    the clean movements themselves are kept beside it."""
+    clean = (validated.where(F.col("reason").isNull())
+             .select("movement_id", "sku_id", "warehouse_id", F.upper(F.trim("movement_type")).alias("movement_type"),
+                     "quantity", "moved_at", monday_of("moved_at").alias("week_start_date")))
+    movements_dir = f"{table_dir.rstrip('/')}_movements"
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        weeks = partition_values(batch, "week_start_date")
+        if weeks:
+            upsert(batch, movements_dir, ["movement_id"], "week_start_date")
+            touched = batch.sparkSession.read.parquet(movements_dir).where(F.col("week_start_date").isin(weeks))
+            replace_partitions(summarise(touched), table_dir, "week_start_date")
+
+    (clean.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())
 
 
 def _quarantine(validated: DataFrame, quarantine_dir: str, checkpoint: str) -> None:
@@ -62,16 +67,10 @@ def track_weekly_movements(spark: SparkSession, source_dir: str, table_dir: str,
     validated = _validated(read_movement_stream(spark, source_dir, files_per_batch), period)
     _quarantine(validated, quarantine_dir, f"{checkpoint}/quarantine")
     kind = F.col("movement_type")
-    totals = (_clean_once(validated).groupBy("sku_id", "week_start_date").agg(
+    _follow(validated, lambda moves: moves.groupBy("sku_id", "week_start_date").agg(
         F.sum(F.when(kind == "ISSUE", F.col("quantity")).otherwise(0.0)).alias("demand"),
         F.sum(F.when(kind == "RECEIPT", F.col("quantity")).otherwise(0.0)).alias("received"),
-        F.count(F.lit(1)).alias("n_movements")))
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch, table_dir, ["sku_id", "week_start_date"], "week_start_date")
-
-    (totals.writeStream.outputMode("update").foreachBatch(merge)
-     .option("checkpointLocation", f"{checkpoint}/totals").trigger(availableNow=True).start().awaitTermination())
+        F.count(F.lit(1)).alias("n_movements")), table_dir, f"{checkpoint}/totals")
 
 
 def weekly_movements_table(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -84,16 +83,10 @@ def track_book_stock(spark: SparkSession, source_dir: str, table_dir: str, check
     SKU and store, from clean movements, each counted once."""
     signed = F.when(F.col("movement_type") == "RECEIPT", F.col("quantity")).otherwise(-F.col("quantity"))
     validated = _validated(read_movement_stream(spark, source_dir, files_per_batch), period)
-    stock = (_clean_once(validated).groupBy("sku_id", "warehouse_id")
-             .agg(F.sum(signed).alias("book_stock"), F.max("moved_at").alias("last_moved_at"))
-             .withColumn("_bucket", key_bucket("sku_id", "warehouse_id")))
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch, table_dir, ["sku_id", "warehouse_id"], "_bucket")
-
-    (stock.writeStream.outputMode("update").foreachBatch(merge)
-     .option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination())
+    _follow(validated, lambda moves: moves.groupBy("sku_id", "warehouse_id", "week_start_date").agg(
+        F.sum(signed).alias("net"), F.max("moved_at").alias("last_moved_at")), table_dir, checkpoint)
 
 
 def book_stock_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.parquet(table_dir).select("sku_id", "warehouse_id", "book_stock", "last_moved_at")
+    return (spark.read.parquet(table_dir).groupBy("sku_id", "warehouse_id")
+            .agg(F.sum("net").alias("book_stock"), F.max("last_moved_at").alias("last_moved_at")))

@@ -2,9 +2,8 @@
 
 A micro-batch touches few partitions of the result (late rows and
 corrections land in a handful of weeks), so each upsert reads only the
-partitions the batch touches (a semi join on the partition column, which
-Spark turns into partition pruning), merges by key, and rewrites just those
-partitions with dynamic partition overwrite. The merge is a pure function of
+partitions the batch touches (their values, few by design, prune the scan),
+merges by key, and rewrites just those partitions with dynamic partition overwrite. The merge is a pure function of
 (current rows, batch rows), so replaying a batch after a failure writes the
 same result: together with the stream checkpoint this gives each batch an
 effectively-once effect.
@@ -29,7 +28,9 @@ BUCKETS = 64
 def read_table_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -38,6 +39,11 @@ def key_bucket(*keys: str, buckets: int = BUCKETS) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
 
 
+def partition_values(rows: DataFrame, partition: str) -> list:
+    """The partitions that ``rows`` touch: weeks or hash buckets, so a short list."""
+    return [r[0] for r in rows.select(partition).distinct().collect()]
+
+
 def upsert(batch: DataFrame, path: str, key: Sequence[str], partition: str,
            newest_first: Sequence[Column] | None = None) -> None:
     """Merge ``batch`` into the table at ``path`` by ``key``.
@@ -50,8 +56,7 @@ def upsert(batch: DataFrame, path: str, key: Sequence[str], partition: str,
     current = read_table_or_none(spark, path)
     incoming = batch.withColumn("_incoming", F.lit(1))
     if current is not None:
-        touched = batch.select(partition).distinct()
-        current = (current.join(touched, partition, "left_semi")
+        current = (current.where(F.col(partition).isin(partition_values(batch, partition)))
                    .select(*batch.columns).withColumn("_incoming", F.lit(0)))
         incoming = current.unionByName(incoming)
     order = list(newest_first or []) + [F.col("_incoming").desc()]

@@ -81,3 +81,9 @@ def test_moving_average_error_matches_direct_computation(spark, folder):
     assert got[sku].scored_weeks == len(apes)
     if apes:
         assert got[sku].mape == pytest.approx(np.mean(apes))
+
+
+def test_constant_series_with_unknown_first_week_stays_constant():
+    weeks = pd.date_range("2025-01-06", periods=6, freq="7D").date
+    pdf = pd.DataFrame({"sku_id": "x", "week_start_date": weeks, "qty_used": [np.nan] + [100.0] * 5})
+    assert forecast.holt_forecast(pdf, 2).forecast_qty.to_numpy() == pytest.approx([100.0, 100.0])

@@ -15,10 +15,9 @@ def sku_frame(spark, rows, schema="sku_id string, total_value_used double"):
     return spark.createDataFrame(rows, schema)
 
 
-@pytest.mark.parametrize("n_rows", [1, None])
-def test_abc_cutoffs_are_inclusive(spark, n_rows):
+def test_abc_cutoffs_are_inclusive(spark):
     df = sku_frame(spark, [("a", 80.0), ("b", 15.0), ("c", 5.0)])
-    got = {r.sku_id: r.abc_class for r in classify.abc_classes(df, P, n_rows=n_rows).collect()}
+    got = {r.sku_id: r.abc_class for r in classify.abc_classes(df, P).collect()}
     assert got == {"a": "A", "b": "B", "c": "C"}
 
 
@@ -46,10 +45,9 @@ def test_slow_mover_needs_more_than_twice_the_reorder_point(spark):
     assert got["exact"] is False and got["above"] is True and got["busy"] is False
 
 
-@pytest.mark.parametrize("n_rows", [5, None])
-def test_percentile_interpolates(spark, n_rows):
+def test_percentile_interpolates(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (4.0,), (10.0,), (None,)], "v double")
-    assert exact_percentile(df, "v", 0.25, "p", n_rows).first().p == pytest.approx(1.75)
+    assert exact_percentile(df, "v", 0.25, "p").first().p == pytest.approx(1.75)
 
 
 def test_expiry_buckets(spark):

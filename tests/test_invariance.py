@@ -36,14 +36,3 @@ def test_row_order_and_partitioning_do_not_matter(spark, folder):
         spark.conf.set("spark.sql.shuffle.partitions", previous)
     for a, b in zip(base, other):
         assert diff_frames(a, b) is None
-
-
-def test_large_frame_plans_give_the_same_sku_dimension(spark, folder, monkeypatch):
-    from stockflow.functions import ordered
-    from stockflow.plans import batch
-
-    small = batch.sku_summary(spark, folder).toPandas()
-    curve = batch.pareto_curve(spark, folder).toPandas()
-    monkeypatch.setattr(ordered, "SINGLE_TASK_ROWS", 0)
-    assert diff_frames(batch.sku_summary(spark, folder).toPandas(), small) is None
-    assert diff_frames(batch.pareto_curve(spark, folder).toPandas(), curve) is None

@@ -82,5 +82,11 @@ def test_movement_streams_count_each_movement_once(spark, tmp_path):
     assert weekly == [("a", dt.date(2025, 1, 6), 5.0, 8.0, 2), ("a", dt.date(2025, 1, 13), 2.0, 0.0, 1)]
     book = [tuple(r) for r in movements.book_stock_table(spark, f"{w}/book").collect()]
     assert book == [("a", "W1", 1.0, t + dt.timedelta(days=7))]
+    late = [move(6, "a", "RECEIPT", 4.0, t, t - dt.timedelta(days=90))]
+    land(spark, late, MOVEMENT_SCHEMA, src, "m3")
+    run_all()
+    weekly = sorted(tuple(r) for r in movements.weekly_movements_table(spark, f"{w}/weekly").collect())
+    assert weekly[0] == ("a", dt.date(2025, 1, 6), 5.0, 12.0, 3)
+    assert [r.book_stock for r in movements.book_stock_table(spark, f"{w}/book").collect()] == [5.0]
     rejected = sorted((r.movement_id, r.reason) for r in spark.read.parquet(f"{w}/quarantine").collect())
     assert rejected == [(3, "unknown_type"), (5, "non_positive_quantity")]
