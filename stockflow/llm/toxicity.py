@@ -91,8 +91,11 @@ class Words:
 def _words(texts: pa.Array, vocabulary: np.ndarray) -> Words:
     hashes, at, start, end = find_words(texts, PUNCTUATION, STEMS)
     data, _ = text_bytes(texts)
-    place = np.minimum(np.searchsorted(vocabulary, hashes), max(len(vocabulary) - 1, 0))
-    features = np.where(vocabulary[place] == hashes, place + 1, 0) if len(vocabulary) else np.zeros(hashes.shape, dtype=np.int64)
+    features = np.zeros(hashes.shape, dtype=np.int32)
+    if len(vocabulary):
+        for own, kind in zip(features, hashes):  # one kind at a time, for memory
+            place = np.minimum(np.searchsorted(vocabulary, kind), len(vocabulary) - 1)
+            own[:] = np.where(vocabulary[place] == kind, place + 1, 0)
     breaks = np.searchsorted(start, np.flatnonzero(data == 10))
     return Words(features, at, np.unique(np.concatenate([at, breaks])), start, end)
 
@@ -141,16 +144,20 @@ def _ascend(gradient, start: np.ndarray, rounds: int, rate: float) -> np.ndarray
     return x
 
 
-def _telling(hashes: np.ndarray, at: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+def _telling(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
     """Words and stems found in more toxic documents than chance allows: a
     log-likelihood ratio (G squared) of ``SIGNIFICANT`` or more against an equal
     rate in both kinds, and at least four times the clean documents' rate."""
-    held = [np.unique(hashes[:, a:b]) for a, b in zip(at[:-1], at[1:])]
-    kinds, number, n = np.unique(np.concatenate(held), return_inverse=True, return_counts=True)
-    bad = np.bincount(number, weights=np.repeat(toxic, [len(h) for h in held]), minlength=len(kinds))
-    share, good = toxic.mean(), n - bad
-    g = 2 * (bad * np.log(np.maximum(bad, 1) / (n * share)) + good * np.log(np.maximum(good, 1) / (n * (1 - share))))
-    return kinds[(g >= SIGNIFICANT) & (bad / share > 4 * (good + 0.5) / (1 - share))]
+    found, share = [], toxic.mean()
+    for stem in (1 << 30, *STEMS):  # whole words, then each stem: one at a time, for memory
+        hashes, at, _, _ = find_words(texts, PUNCTUATION, (stem,))
+        held = [np.unique(hashes[1, a:b]) for a, b in zip(at[:-1], at[1:])]
+        kinds, number, n = np.unique(np.concatenate(held), return_inverse=True, return_counts=True)
+        bad = np.bincount(number, weights=np.repeat(toxic, [len(h) for h in held]), minlength=len(kinds))
+        good = n - bad
+        g = 2 * (bad * np.log(np.maximum(bad, 1) / (n * share)) + good * np.log(np.maximum(good, 1) / (n * (1 - share))))
+        found.append(kinds[(g >= SIGNIFICANT) & (bad / share > 4 * (good + 0.5) / (1 - share))])
+    return np.unique(np.concatenate(found))
 
 
 def _first_copies(texts: pa.Array) -> np.ndarray:
@@ -178,13 +185,12 @@ def fit_model(texts: pa.Array, toxic: np.ndarray, rounds: int = 40) -> ToxicityM
                           np.array([np.log(share / (1 - share)), 0, 0]))
     if not toxic.any() or toxic.all():
         return model
-    hashes, at, _, _ = find_words(texts, PUNCTUATION, STEMS)
-    model.vocabulary = _telling(hashes, at, toxic)
+    model.vocabulary = _telling(texts, toxic)
     words = _words(texts, model.vocabulary)
     take, chains = words.telling_lines()
     features, size = words.features[:, take], len(model.vocabulary) + 1
-    owner = np.repeat(np.arange(len(toxic)), np.diff(at))
-    tags = (features.any(0) & toxic[owner[take]]).astype(float)
+    owner = np.searchsorted(words.texts, take, side="right") - 1
+    tags = (features.any(0) & toxic[owner]).astype(float)
     before = np.concatenate([[0.0], tags])[:-1] if len(tags) else tags
     inner = np.ones(len(tags), dtype=bool)
     inner[chains[:-1]] = False
