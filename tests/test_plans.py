@@ -25,9 +25,11 @@ def explained(df) -> str:
 def test_sku_summary_has_no_python_and_orders_only_per_sku_rows(spark, folder):
     text = explained(batch.sku_summary(spark, folder))
     assert "EvalPython" not in text and "PythonUDF" not in text
-    # The fact is scanned and aggregated once, into the checkpointed per-SKU
-    # frame; whatever ordering follows reads only those rows.
-    assert "stock_snapshots.parquet" not in text and "sku-statistics" in text
+    # The fact is scanned and aggregated once, into a written per-SKU frame;
+    # what follows reads only those rows and never gathers them in one task.
+    assert "stock_snapshots.parquet" not in text
+    for block in re.findall(r"Exchange\nInput \[\d+\]: \[([^\]]*)\]\nArguments: SinglePartition", text):
+        assert "sku_id#" not in block, block
 
 
 def test_large_frames_never_order_all_rows_in_one_task(spark):
