@@ -19,17 +19,20 @@ from pyspark.sql import functions as F
 N_BUCKETS = 1 << 14
 _TOKEN = r"[\p{L}\p{N}]+|[^\p{L}\p{N}\s]+"
 _WHITE = "[\\x20\\x09-\\x0D]"
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
-def with_ngrams(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``buckets``: those of the text's tokens and of its pairs of neighbouring tokens."""
-    bucket = lambda h: F.pmod(h, F.lit(N_BUCKETS)).cast("int")
-    tokens = F.transform(F.regexp_extract_all(F.lower("text"), F.lit(_TOKEN), F.lit(0)), lambda t: F.xxhash64(t))
-    pairs = F.arrays_zip("tokens", F.slice("tokens", 2, F.greatest(F.size("tokens") - 1, F.lit(0))))
-    # The last token has no next one; hashed alone, it counts as a pair with the end.
-    return (docs.withColumn("tokens", tokens)
-            .withColumn("buckets", F.concat(F.transform("tokens", bucket), F.transform(pairs, lambda p: bucket(F.xxhash64(p)))))
-            .drop("tokens"))
+def ngrams(docs: DataFrame) -> DataFrame:
+    """One row per token of each text, with the other columns of ``docs``: the
+    bucket of the token (``one``) and of its pair with the next token or the end
+    (``two``). A text without tokens has one row with null buckets."""
+    tokens = F.regexp_extract_all(F.lower("text"), F.lit(_TOKEN), F.lit(0))
+    bucket = lambda *parts: F.when(F.col("gram.token").isNotNull(), F.pmod(F.xxhash64(*parts), F.lit(N_BUCKETS)).cast("int"))
+    others = [c for c in docs.columns if c != "text"]
+    pairs = F.arrays_zip(F.col("tokens").alias("token"), F.slice("tokens", 2, F.size("tokens")).alias("next"))
+    return (docs.select(*others, F.coalesce(tokens, F.array().cast("array<string>")).alias("tokens"))
+            .select(*others, F.explode_outer(pairs).alias("gram"))
+            .select(*others, bucket("gram.token").alias("one"), bucket("gram.token", "gram.next").alias("two")))
 
 
 def bucket_weights(docs: DataFrame, trusted: DataFrame, max_trusted: int = 5000) -> list[float]:
@@ -44,7 +47,7 @@ def bucket_weights(docs: DataFrame, trusted: DataFrame, max_trusted: int = 5000)
                       .orderBy(F.xxhash64("trusted_id"), "trusted_id").limit(max_trusted))
     grams = (docs.select("doc_id", "text").join(ids, F.col("doc_id") == F.col("trusted_id"), "left")
              .select(F.col("trusted_id").isNotNull().cast("long").alias("target"), "text"))
-    grams = with_ngrams(grams).select("target", F.explode("buckets").alias("bucket"))
+    grams = ngrams(grams).where(F.col("one").isNotNull()).select("target", F.explode(F.array("one", "two")).alias("bucket"))
     counts = {r.bucket: (r.n, r.target) for r in
               grams.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.sum("target").alias("target")).collect()}
     n, target = (sum(c[i] for c in counts.values()) for i in (0, 1))
@@ -55,11 +58,10 @@ def bucket_weights(docs: DataFrame, trusted: DataFrame, max_trusted: int = 5000)
     return [ratio(*counts.get(b, (0, 0))) for b in range(N_BUCKETS)]
 
 
-def likelihood_ratio(buckets: Column, weights: list[float]) -> Column:
-    """Mean log-likelihood ratio of a text's n-grams; 0 without any."""
+def likelihood_ratio(weights: list[float]) -> Column:
+    """Aggregate of a text's ``ngrams``: their mean log-likelihood ratio; 0 without any."""
     table = F.from_json(F.lit(json.dumps(weights)), "array<double>")
-    total = F.aggregate(buckets, F.lit(0.0), lambda total, b: total + F.get(table, b))
-    return F.when(F.size(buckets) > 0, total / F.size(buckets)).otherwise(0.0)
+    return F.coalesce(F.avg(F.get(table, F.col("one")) + F.get(table, F.col("two"))) / 2, F.lit(0.0))
 
 
 def _windows(words: Column) -> Column:
@@ -68,13 +70,11 @@ def _windows(words: Column) -> Column:
     return F.transform(F.arrays_zip(*(F.slice(words, i, last) for i in range(1, 6))), lambda w: F.xxhash64(w))
 
 
-def _covered(windows: Column) -> Column:
-    """Words under the repeated ones of all ``windows`` (hashes by position)."""
-    placed = F.array_sort(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-    near = F.arrays_zip(placed, F.concat(F.array(F.lit(None)), placed), F.slice(placed, 2, F.size(placed)))
-    same = F.filter(near, lambda x: x["0"].isNotNull() & (F.coalesce(x["0"]["h"] == x["1"]["h"], F.lit(False))
-                                                        | F.coalesce(x["0"]["h"] == x["2"]["h"], F.lit(False))))
-    starts = F.array_sort(F.transform(same, lambda x: x["0"]["i"]))
+def _covered(placed: Column) -> Column:
+    """Words under the repeated ones of ``placed`` windows (hash ``h`` and position ``i``, sorted)."""
+    same = F.filter(placed, lambda x, k: F.coalesce(x["h"] == F.get(placed, k - 1)["h"], F.lit(False))
+                    | F.coalesce(x["h"] == F.get(placed, k + 1)["h"], F.lit(False)))
+    starts = F.sort_array(F.transform(same, lambda x: x["i"]))
     state = F.struct(F.lit(0).alias("covered"), F.lit(-5).alias("last"))
     return F.aggregate(starts, state, lambda s, i: F.struct((s["covered"] + F.least(F.lit(5), i - s["last"])).alias("covered"), i.alias("last")),
                        lambda s: s["covered"])
@@ -86,15 +86,16 @@ def text_measures(docs: DataFrame) -> DataFrame:
     one, blank ones aside) and ``n_repeat_words`` (words in five-word windows
     that occur more than once)."""
     text, words = F.coalesce("text", F.lit("")), F.col("words")
+    placed = F.transform("windows", lambda h, i: F.struct(h.alias("h"), i.alias("i")))
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike("[^\\x20\\x09-\\x0D]"))
     return (docs.select("doc_id", text.alias("text"))
             .select("doc_id", "text", F.array_remove(F.split("text", _WHITE + "+"), "").alias("words"), lines.alias("lines"))
             .select("doc_id", "text", F.size(words).alias("n_words"), F.length(F.array_join(words, "")).alias("word_chars"),
                     F.regexp_count("text", F.lit(r"[#*$%&|<>]")).alias("n_symbols"),
                     (F.size("lines") - F.size(F.array_distinct("lines"))).alias("n_dup_lines"), _windows(words).alias("windows"))
-            .select("doc_id", "text", *(F.col(c).cast("long") for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines")),
-                    F.when(F.size(F.array_distinct("windows")) < F.size("windows"), _covered(F.col("windows"))).otherwise(0)
-                    .cast("long").alias("n_repeat_words")))
+            .withColumn("placed", F.when(F.size(F.array_distinct("windows")) < F.size("windows"), F.sort_array(placed)))
+            .select("doc_id", "text", *(F.col(c).cast("long") for c in MEASURES[:-1]),
+                    F.coalesce(_covered(F.col("placed")), F.lit(0)).cast("long").alias("n_repeat_words")))
 
 
 def judge_quality(docs: DataFrame, trusted: DataFrame, threshold: float = -0.25) -> DataFrame:
@@ -107,6 +108,7 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, threshold: float = -0.25)
     """
     weights = bucket_weights(docs, trusted)
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    return (with_ngrams(text_measures(docs).withColumn("base_failed", failed))
-            .withColumn("likelihood_ratio", likelihood_ratio(F.col("buckets"), weights)).drop("text", "buckets")
+    rows = text_measures(docs).withColumn("row", F.monotonically_increasing_id())
+    return (ngrams(rows).groupBy("row", "doc_id", *MEASURES).agg(likelihood_ratio(weights).alias("likelihood_ratio")).drop("row")
+            .withColumn("base_failed", failed)
             .withColumn("kept", ~F.col("base_failed") & (F.col("likelihood_ratio") >= threshold)))
