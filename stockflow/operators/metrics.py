@@ -7,7 +7,7 @@ variance; EOQ ignores the minimum order; turnover is not annualised.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.functions.columns import latest_non_null
@@ -107,6 +107,45 @@ def with_eoq(sku: DataFrame, p: Policy = DEFAULT_POLICY) -> DataFrame:
     return sku.withColumn("eoq", F.sqrt(F.try_divide(annual, F.nullif(holding, F.lit(0.0)))))
 
 
+def category_cost_order_quantity(sku: DataFrame, category_costs: DataFrame, p: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The order quantity at each category's own costs (the policy's where a
+    category has none), its yearly cost, and that of the flat-cost quantity."""
+    costs = category_costs.select(F.lower(F.trim("category")).alias("_category"), F.col("ordering_cost").alias("_order"),
+                                  F.col("holding_rate").alias("_rate"))
+    demand, holding = F.col("avg_weekly_demand") * p.weeks_per_year, F.col("unit_cost") * F.col("holding_rate")
+    yearly = lambda q: (F.try_divide(demand, F.nullif(F.col(q), F.lit(0.0))) * F.col("ordering_cost")
+                        + F.col(q) / 2 * holding)
+    return (with_eoq(sku, p).withColumnRenamed("eoq", "_flat")
+            .join(costs, F.lower(F.trim("category")) == F.col("_category"), "left")
+            .withColumn("ordering_cost", F.coalesce("_order", F.lit(p.ordering_cost)))
+            .withColumn("holding_rate", F.coalesce("_rate", F.lit(p.holding_rate)))
+            .withColumn("eoq", F.sqrt(F.try_divide(2 * demand * F.col("ordering_cost"), F.nullif(holding, F.lit(0.0)))))
+            .select("sku_id", "category", "ordering_cost", "holding_rate", "eoq",
+                    yearly("eoq").alias("yearly_cost"), yearly("_flat").alias("flat_yearly_cost")))
+
+
+def reorder_point_backtest_gap(staged: DataFrame, p: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Runs of a SKU's recorded weeks below its reorder point, the stockout weeks
+    in them, and how many weeks ahead of the first one stock fell below it.
+
+    The reorder point comes from windows over the SKU's weeks, so the fact is
+    read once and not joined with itself.
+    """
+    sku = Window.partitionBy("sku_id")
+    below = F.coalesce(F.col("ending_stock") < F.col("reorder_point"), F.lit(False))
+    stockout = F.col("ending_stock") == 0
+    rows = with_reorder_point(with_safety_stock(staged.select(
+        "sku_id", "week_start_date", "ending_stock", F.avg("qty_used").over(sku).alias("avg_weekly_demand"),
+        F.stddev_samp("qty_used").over(sku).alias("demand_std"), F.avg("lead_time_days").over(sku).alias("lead_time_avg_days")), p))
+    return (rows.withColumn("_below", below)
+            .withColumn("_run", F.count_if(~F.col("_below")).over(sku.orderBy("week_start_date"))).where("_below")
+            .groupBy("sku_id", "_run")
+            .agg(F.min("week_start_date").alias("week_start_date"), F.min_by("ending_stock", "week_start_date").alias("ending_stock"),
+                 F.max("reorder_point").alias("reorder_point"), F.count(F.lit(1)).alias("weeks_below"),
+                 F.count_if(stockout).alias("stockout_weeks"), F.min(F.when(stockout, F.col("week_start_date"))).alias("first_stockout_week"))
+            .drop("_run").withColumn("warning_weeks", (F.datediff("first_stockout_week", "week_start_date") / 7).cast("int")))
+
+
 def with_turnover(sku: DataFrame) -> DataFrame:
     """turnover_ratio = total usage / mean ending stock over the whole history."""
     return sku.withColumn("turnover_ratio",

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.operators import (approx, backtest, classify, dashboard, forecast, ledger, metrics,
-                                 quality, replenishment, reports, staging)
+                                 purchasing, quality, replenishment, reports, staging)
 from stockflow.plans import outputs as weekly_outputs
 from stockflow.policy import DEFAULT_PERIOD, DEFAULT_POLICY, DEFAULT_RULE
 from stockflow.streaming import sink
@@ -433,6 +433,46 @@ def backtest_service_level(spark, data_dir):
     return backtest.backtest_service_level(_replay(_t(spark, data_dir), (DEFAULT_RULE.cover_factor,)))
 
 
+def reorder_point_backtest_gap(spark, data_dir):
+    """Runs of weeks below the reorder point, the stockouts in them and how early the point warned."""
+    return metrics.reorder_point_backtest_gap(_deduped(_t(spark, data_dir)))
+
+
+# Purchase orders
+
+def _order_lines(t: InventoryTables) -> DataFrame:
+    return purchasing.settled_lines(t.purchase_orders, t.order_receipts, t.movements, t.sku_master, DEFAULT_PERIOD)
+
+
+def purchase_order_fulfilment(spark, data_dir, today: dt.date = DEFAULT_PERIOD.last_day):
+    """Per order line: ordered, received and open quantity, and whether it is received, open or overdue."""
+    return purchasing.purchase_order_fulfilment(_order_lines(_t(spark, data_dir)), today)
+
+
+def supplier_delivery_reliability(spark, data_dir, today: dt.date = DEFAULT_PERIOD.last_day):
+    """Per supplier: the share of receipts later than planned, and the share of the due quantity delivered."""
+    return purchasing.supplier_delivery_reliability(_order_lines(_t(spark, data_dir)), today)
+
+
+def stockout_projection(spark, data_dir, today: dt.date = DEFAULT_PERIOD.last_day):
+    """The week each SKU runs out at its mean usage, with and without its open orders."""
+    t = _t(spark, data_dir)
+    return purchasing.stockout_projection(_statistics(t), purchasing.purchase_order_fulfilment(_order_lines(t), today), _as_of(t))
+
+
+def batch_expiry_risk(spark, data_dir):
+    """Deliveries of perishable stock still on hand, with their expiry date and value."""
+    t = _t(spark, data_dir)
+    perishable = purchasing.perishable_skus(t.sku_master, t.shelf_life)
+    return purchasing.batch_expiry_risk(t.movements, ledger.stock_ledger(_weekly(t), perishable, DEFAULT_PERIOD), perishable)
+
+
+def category_cost_order_quantity(spark, data_dir):
+    """Economic order quantity at each category's own costs, beside the yearly cost of the flat-cost quantity."""
+    t = _t(spark, data_dir)
+    return metrics.category_cost_order_quantity(metrics.sku_statistics(_staged(t)), t.category_costs)
+
+
 # Approximate aggregates
 
 def approx_slow_mover_threshold(spark, data_dir):

@@ -67,6 +67,10 @@ class Period:
     def end_exclusive(self) -> dt.date:
         return self.end + dt.timedelta(days=7)
 
+    @property
+    def last_day(self) -> dt.date:
+        return self.end + dt.timedelta(days=6)
+
 
 DEFAULT_POLICY = Policy()
 DEFAULT_RULE = ReplenishmentRule()

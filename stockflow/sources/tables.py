@@ -68,12 +68,35 @@ SHELF_LIFE_SCHEMA = T.StructType([
     T.StructField("shelf_life_days", T.IntegerType()),
 ])
 
+PURCHASE_ORDER_SCHEMA = T.StructType([
+    T.StructField("po_line_id", T.LongType()),
+    T.StructField("sku_id", T.StringType()),
+    T.StructField("supplier_id", T.LongType()),
+    T.StructField("ordered_on", T.DateType()),
+    T.StructField("ordered_qty", T.DoubleType()),
+    T.StructField("loaded_at", T.TimestampNTZType()),
+])
+
+ORDER_RECEIPT_SCHEMA = T.StructType([
+    T.StructField("movement_id", T.LongType()),
+    T.StructField("po_line_id", T.LongType()),
+])
+
+CATEGORY_COST_SCHEMA = T.StructType([
+    T.StructField("category", T.StringType()),
+    T.StructField("ordering_cost", T.DoubleType()),
+    T.StructField("holding_rate", T.DoubleType()),
+])
+
 SCHEMAS = {
     "stock_snapshots": SNAPSHOT_SCHEMA,
     "stock_movements": MOVEMENT_SCHEMA,
     "sku_master": SKU_MASTER_SCHEMA,
     "supplier_master": SUPPLIER_MASTER_SCHEMA,
     "shelf_life": SHELF_LIFE_SCHEMA,
+    "purchase_orders": PURCHASE_ORDER_SCHEMA,
+    "order_receipts": ORDER_RECEIPT_SCHEMA,
+    "category_costs": CATEGORY_COST_SCHEMA,
 }
 
 
@@ -141,3 +164,15 @@ class InventoryTables:
     @property
     def shelf_life(self) -> DataFrame:
         return self._read("shelf_life")
+
+    @property
+    def purchase_orders(self) -> DataFrame:
+        return self._read("purchase_orders")
+
+    @property
+    def order_receipts(self) -> DataFrame:
+        return self._read("order_receipts")
+
+    @property
+    def category_costs(self) -> DataFrame:
+        return self._read("category_costs")
