@@ -16,6 +16,8 @@ from math import log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockflow.llm.storage import broadcast_if_small
+
 N_BUCKETS = 1 << 14
 _TOKEN = r"[\p{L}\p{N}]+|[^\p{L}\p{N}\s]+"
 _WHITE = "[\\x20\\x09-\\x0D]"
@@ -35,17 +37,16 @@ def ngrams(docs: DataFrame) -> DataFrame:
             .select(*others, bucket("gram.token").alias("one"), bucket("gram.token", "gram.next").alias("two")))
 
 
-def bucket_weights(docs: DataFrame, trusted: DataFrame, max_trusted: int = 5000) -> list[float]:
+def bucket_weights(docs: DataFrame, trusted: DataFrame) -> list[float]:
     """Log-likelihood ratio per bucket: trusted documents against all of ``docs``.
 
-    ``trusted`` lists the ``doc_id`` of trusted documents, of which at most
-    ``max_trusted``, chosen by a hash of the id, make up the target. Without any,
-    all ratios are 0.
+    ``trusted`` lists the ``doc_id`` of trusted documents, which all make up the
+    target. Without any, all ratios are 0.
     """
-    # At most max_trusted ids.
-    ids = F.broadcast(trusted.select(F.col("doc_id").alias("trusted_id")).where(F.col("trusted_id").isNotNull()).distinct()
-                      .orderBy(F.xxhash64("trusted_id"), "trusted_id").limit(max_trusted))
-    grams = (docs.select("doc_id", "text").join(ids, F.col("doc_id") == F.col("trusted_id"), "left")
+    ids = broadcast_if_small(trusted.select(F.col("doc_id").alias("trusted_id")).where(F.col("trusted_id").isNotNull()).distinct())
+    # Rows without an id match nothing; a hash in its place spreads them over the tasks of a shuffle.
+    spread = F.coalesce("doc_id", F.xxhash64("text").cast(docs.schema["doc_id"].dataType))
+    grams = (docs.select("doc_id", "text").join(ids, (spread == F.col("trusted_id")) & F.col("doc_id").isNotNull(), "left")
              .select(F.col("trusted_id").isNotNull().cast("long").alias("target"), "text"))
     grams = ngrams(grams).where(F.col("one").isNotNull()).select("target", F.explode(F.array("one", "two")).alias("bucket"))
     counts = {r.bucket: (r.n, r.target) for r in
