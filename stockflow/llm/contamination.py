@@ -4,8 +4,9 @@ A short item and a long document have almost no similarity as sets, so items
 are partitioned by size and compared with document windows of a size to match:
 twice the partition's largest item, overlapping by half, so that every
 occurrence lies in one window and makes up at least a fifth of it. MinHash
-signatures retrieve the items of a window; exact containment of the item's
-shingles confirms them.
+signatures retrieve the items of a window, also those of which it holds only a
+piece; exact containment of the item's shingles in the whole document confirms
+them, so other text between the pieces of an item does not hide it.
 
 Equal signature values imply a shared shingle. So only windows that hold one of
 the items' signature shingles get a signature at all; the rest cannot match.
@@ -52,10 +53,12 @@ def index_items(ids: list, texts: pa.Array, shingle_words: int) -> dict:
 
 
 def search(texts: pa.Array, index: dict, containment: float) -> list[tuple[int, object, float, int]]:
-    """(text number, item, share of its shingles found, first word of the window) for the items in each text."""
+    """(text number, item, share of its shingles in the text, first word of the
+    window with most of them) for the items in each text."""
     words, at = word_hashes(texts)
-    best: dict = {}
+    found: dict = {}
     for width, (telling, partitions) in index.items():
+        best: dict = {}
         shingles = window_hashes(words, width)
         hits = np.flatnonzero(telling[np.minimum(np.searchsorted(telling, shingles), len(telling) - 1)] == shingles)
         text = np.searchsorted(at, hits, side="right") - 1
@@ -68,15 +71,23 @@ def search(texts: pa.Array, index: dict, containment: float) -> list[tuple[int,
                 start, end = at[t] + k * size, min(at[t] + (k + 2) * size, at[t + 1] - width + 1)
                 window = shingles[start:end]
                 for i in np.flatnonzero((signatures == _signed(window).min(0)).any(1)).tolist():
-                    share = float(np.isin(sets[i], window).mean())
-                    if share >= containment - 1e-9 and share > best.get((t, items[i]), (0.0, 0))[0]:
-                        best[t, items[i]] = (share, int(start - at[t]))
-    return [(t, item, share, start) for (t, item), (share, start) in best.items()]
+                    held = int(np.isin(sets[i], window).sum())
+                    if held > best.get((t, size, i), (0, 0))[0]:
+                        best[t, size, i] = (held, int(start - at[t]))
+        last, whole = -1, shingles[:0]
+        for (t, size, i), (_, start) in sorted(best.items()):
+            if t != last:
+                last, whole = t, np.unique(shingles[at[t]:at[t + 1] - width + 1])
+            items, _, sets = partitions[size]
+            share = float((whole[np.minimum(np.searchsorted(whole, sets[i]), len(whole) - 1)] == sets[i]).mean())
+            if share >= containment - 1e-9 and share > found.get((t, items[i]), (0.0, 0))[0]:
+                found[t, items[i]] = (share, start)
+    return [(t, item, share, start) for (t, item), (share, start) in found.items()]
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, containment: float = 0.8, shingle_words: int = 5) -> DataFrame:
     """``doc_id``, ``item_id``, ``containment`` (share of the item's word shingles
-    that the document has close together) and ``near_word`` (where, to within a
+    that the document has) and ``near_word`` (where most of them are, to within a
     window) for each ``benchmark`` item (``item_id``, ``text``) in each document.
 
     Words are compared with A-Z in lower case. Null and empty texts on either
