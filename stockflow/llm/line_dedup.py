@@ -1,10 +1,12 @@
 """Drop lines that many documents share, keeping each in one document.
 
-The index of line keys is kept as levelled sorted runs: each batch of documents
-adds a run of its own keys (documents holding it, last document), and when a
-level is full its runs are merged into one run of the next level. A key is then
-looked up by a merge join over few, sorted runs, and adding a batch never
-rewrites the whole index.
+The index of line keys is kept as runs in levels: each batch of documents adds a
+run of its own keys (documents holding it, last document), and when a level is
+full its runs are merged into one run of the next level, so that adding a batch
+seldom rewrites the whole index. A line's fate depends on how many documents
+hold it. So a batch adds known keys too, and runs are merged, and read, by
+grouping on the key and adding up its counts; this needs no order of the runs.
+Four batches, the default, fill one level and end in a single run.
 """
 
 from __future__ import annotations
