@@ -4,7 +4,7 @@ Plain e-mail addresses, IP addresses, payment card and telephone numbers are
 found by their patterns. Disguises are undone by two transducers: one replaces
 characters that look like ASCII ones, one for one; the other rewrites spelled
 digits, "at" and "dot", and drops invisible characters, and remembers where each
-piece came from. What the patterns find in the rewritten text is mapped back to
+piece came from. Spelled digits in a row become one number. What the patterns find in the rewritten text is mapped back to
 the characters of the source.
 """
 
@@ -45,19 +45,31 @@ def _plain_forms() -> dict[int, str]:
 
 
 _PLAIN = _plain_forms()
-_NUMBERS = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6",
-            "seven": "7", "eight": "8", "nine": "9"}
-_NUMBER = "|".join(_NUMBERS)
+#: Digits in English, French, German and Spanish.
+_NUMBERS = {word: str(digit) for digit, words in enumerate((
+    "zero oh zéro null cero", "one un eins uno", "two deux zwei zwo dos", "three trois drei tres", "four quatre vier cuatro",
+    "five cinq fünf fuenf cinco", "six sechs seis", "seven sept sieben siete", "eight huit acht ocho", "nine neuf neun nueve")) for word in words.split()}
+# By first letter, so that most words are ruled out after few comparisons.
+_NUMBER = "|".join(f"{c}(?:{'|'.join(w[1:] for w in _NUMBERS if w[0] == c)})" for c in sorted({w[0] for w in _NUMBERS}))
+_POINT = "point|punkt|punto"
+_AT = (r"\s{0,3}[\[({<]\s{0,3}at\s{0,3}[\])}>]\s{0,3}"
+       r"|(?<=\w)\s{1,3}at\s{1,3}(?=[a-z0-9-]{1,63}(?:\s{1,3}dot\s{1,3}|\s{0,3}[\[({<]\s{0,3}dot|\.[a-z]))")
 _REWRITES = re.compile(
     # invisible characters
     r"(?P<drop>[­​-‏⁠﻿]+)"
     # [at], (at), {at}, <at>, and a bare "at" before a name and a "dot"
-    r"|(?P<at>\s{0,3}[\[({<]\s{0,3}at\s{0,3}[\])}>]\s{0,3}|(?<=\w)\s{1,3}at\s{1,3}(?=[a-z0-9-]{1,63}(?:\s{1,3}dot\s{1,3}|\s{0,3}[\[({<]\s{0,3}dot|\.[a-z])))"
-    r"|(?P<dot>\s{0,3}[\[({<]\s{0,3}dot\s{0,3}[\])}>]\s{0,3}|(?<=\w)\s{1,3}dot\s{1,3}(?=\w))"
-    rf"|(?P<number>\b(?:{_NUMBER})\b)|(?P<plus>\bplus\s{{1,3}}(?=[0-9]|{_NUMBER}))",
+    rf"|(?P<at>{_AT})"
+    # "dot", and before a digit also the words of other languages
+    r"|(?P<dot>\s{0,3}[\[({<]\s{0,3}dot\s{0,3}[\])}>]\s{0,3}|(?<=\w)\s{1,3}dot\s{1,3}(?=\w)"
+    rf"|(?<=\w)\s{{1,3}}(?:{_POINT})\s{{1,3}}(?=[0-9]|(?:{_NUMBER})\b))"
+    # the space between a name and the spelled digits that end it
+    rf"|(?P<gap>(?<=[^\W\d_])[ ]{{1,3}}(?=(?:{_NUMBER})\b(?:[ -]{{1,3}}(?:{_NUMBER})\b)*(?:{_AT})))"
+    # a spelled digit, with the space before the next one
+    rf"|(?P<number>\b(?:{_NUMBER})\b)(?:[ -]{{1,3}}(?=(?:{_NUMBER})\b))?|(?P<plus>\bplus\s{{1,3}}(?=[0-9]|{_NUMBER}))",
     re.IGNORECASE)
 #: Texts without any of these have no disguise that the second transducer undoes.
 _CUES = re.compile(r"[­​-‏⁠﻿]|[\[({<]\s{0,3}(?:at|dot)\s{0,3}[\])}>]|\bat\s{1,3}[a-z0-9-]{1,63}\.[a-z]|\bdot\b"
+                   rf"|\b(?:{_POINT})\s{{1,3}}(?:[0-9]|(?:{_NUMBER})\b)"
                    rf"|\b(?:{_NUMBER})[\s-]{{1,3}}(?:{_NUMBER}|[0-9]+)\b|[0-9][\s-]{{1,3}}(?:{_NUMBER})\b", re.IGNORECASE)
 
 Span = tuple[int, int, int]
@@ -96,7 +108,7 @@ def rewritten(text: str) -> tuple[str, list[int], list[int]]:
     """The text without disguises, and where each of its pieces starts, there and in the source."""
     pieces, here, there, length, last = [], [], [], 0, 0
     for m in _REWRITES.finditer(text):
-        new = {"drop": "", "at": "@", "dot": ".", "plus": "+"}.get(m.lastgroup, _NUMBERS.get(m.group().lower(), ""))
+        new = {"at": "@", "dot": ".", "plus": "+"}.get(m.lastgroup, _NUMBERS.get((m["number"] or "").lower(), ""))
         for piece, start in ((text[last:m.start()], last), (new, m.start())):
             if piece:
                 pieces.append(piece)
@@ -128,7 +140,7 @@ def find_disguised(text: str) -> list[Span]:
 def _end_of(text: str, start: int) -> int:
     """End of what the transducer replaced at ``start``, or of the one character there."""
     m = _REWRITES.match(text, start)
-    return m.end() if m and m.lastgroup == "number" else start + 1
+    return m.end("number") if m and m.lastgroup == "number" else start + 1
 
 
 def find_private(text: str) -> tuple[list[Span], list[Span]]:
