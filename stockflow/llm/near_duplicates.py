@@ -26,9 +26,9 @@ from stockflow.functions.grouped import group_layout, map_key_groups
 from stockflow.llm.hashing import mix, shingle_sets, slices
 from stockflow.llm.storage import broadcast_if_small, stored
 
-#: 32 bands of 8 registers bring a pair of similarity 0.85 together with a chance of 99.996 %.
-BUCKETS, BANDS, MANTISSA = 256, 32, 10
-ROWS = BUCKETS // BANDS
+BUCKETS, MANTISSA = 256, 10
+#: Largest chance that a pair at the threshold shares no band.
+MISSED = 5e-5
 BORROWED = np.uint16(1 << 15)
 #: Chance that the registers of two different smallest hashes are equal.
 COLLISION = 0.35 / 2**MANTISSA
@@ -91,15 +91,20 @@ def sketches(docs: DataFrame, shingle_words: int) -> DataFrame:
             .mapInArrow(run, "doc_id long, n_shingles long, set_key binary, registers binary"))
 
 
-def _band_keys(batches):
-    """One row per document and band: the band's registers as a key."""
-    for batch in batches:
-        regs = np.frombuffer(b"".join(batch.column("registers").to_pylist()), dtype=np.uint16).reshape(-1, BANDS, ROWS) & ~BORROWED
-        keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), regs.shape[:2])
-        for i in range(ROWS):
-            keys = mix(keys * np.uint64(65_599) + regs[:, :, i])
-        yield pa.RecordBatch.from_pydict({"doc_id": pa.array(np.repeat(batch.column("doc_id").to_numpy(), BANDS)),
-                                          "key": pa.array(keys.reshape(-1).view(np.int64))})
+def band_width(threshold: float) -> int:
+    """Registers per band: as many as keep the chance to miss a pair at the
+    threshold within MISSED. For 0.85 these are 8 (32 bands), for 0.8 6 (42 bands)."""
+    return max((r for r in range(1, BUCKETS + 1) if (1 - threshold**r) ** (BUCKETS // r) <= MISSED), default=1)
+
+
+def band_keys(registers: np.ndarray, width: int) -> np.ndarray:
+    """A key per document (row) and band of ``width`` registers (column)."""
+    bands = registers.shape[1] // width
+    regs = registers[:, :bands * width].reshape(-1, bands, width) & ~BORROWED
+    keys = np.broadcast_to(np.arange(bands, dtype=np.uint64), regs.shape[:2])
+    for i in range(width):
+        keys = mix(keys * np.uint64(65_599) + regs[:, :, i])
+    return keys.view(np.int64)
 
 
 def connecting_pairs(n: int, linked) -> list[tuple[int, int]]:
@@ -181,7 +186,15 @@ def _blocks(members: DataFrame) -> DataFrame:
 def likely_clusters(sets: DataFrame, threshold: float) -> DataFrame:
     """``doc_id`` and ``component_id`` of all documents of ``sets`` (``doc_id``,
     ``n_shingles``, ``registers``) whose sketches leave room for a link."""
-    keys = sets.select("doc_id", "registers").mapInArrow(_band_keys, "doc_id long, key long")
+    width = band_width(threshold)
+
+    def banded(batches):
+        for batch in batches:
+            regs = np.frombuffer(b"".join(batch.column("registers").to_pylist()), dtype=np.uint16).reshape(-1, BUCKETS)
+            keys = band_keys(regs, width)
+            yield pa.RecordBatch.from_pydict({"doc_id": pa.array(np.repeat(batch.column("doc_id").to_numpy(), keys.shape[1])),
+                                              "key": pa.array(keys.reshape(-1))})
+    keys = sets.select("doc_id", "registers").mapInArrow(banded, "doc_id long, key long")
     rows = _blocks(keys).join(sets, "doc_id")
     return components(map_key_groups(rows, "block", "doc_id", _in_blocks(_likely(threshold)), "a long, b long"))
 
