@@ -7,13 +7,13 @@ polynomial over the raw bytes, so there is no Python loop over words.
 
 from __future__ import annotations
 
+import sys
+import types
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 
-from stockflow.llm.storage import worker_cached
-
 _PRIME = 0x9E3779B97F4A7C15 | 1
 _SLICE_BYTES = 250_000
 
@@ -33,13 +33,17 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 
 def _powers(base: int, n: int) -> np.ndarray:
-    """The first ``n`` powers of ``base`` modulo 2**64, kept between calls."""
-    known = worker_cached(f"powers-{base}", list)
-    if not known or len(known[0]) < n:
-        steps = np.full(max(n, _SLICE_BYTES), base, dtype=np.uint64)
+    """The first ``n`` powers of ``base`` modulo 2**64. Those for ordinary slices are
+    kept; a single word longer than a slice gets its own."""
+    held = sys.modules.setdefault("stockflow_powers", types.ModuleType("stockflow_powers")).__dict__
+    if base not in held or n > len(held[base]):
+        steps = np.full(max(n, 4 * _SLICE_BYTES), base, dtype=np.uint64)
         steps[0] = 1
-        known[:] = [np.cumprod(steps, dtype=np.uint64)]
-    return known[0][:n]
+        powers = np.cumprod(steps, dtype=np.uint64)
+        if n > 4 * _SLICE_BYTES:
+            return powers
+        held[base] = powers
+    return held[base][:n]
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -66,33 +70,46 @@ def slices(batch: pa.RecordBatch, column: str, size: int = _SLICE_BYTES) -> Iter
         start = end
 
 
+def _blocks(data: np.ndarray, at: np.ndarray, separators: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Ranges of bytes, of a few slices each, that cut no word."""
+    start, size = 0, 4 * _SLICE_BYTES
+    while start < len(data):
+        end = start + size
+        if end < len(data):
+            text = int(at[np.searchsorted(at, end, side="right") - 1])
+            gap = np.flatnonzero(separators[data[end - _SLICE_BYTES:end]])
+            end = max(text, end - _SLICE_BYTES + int(gap[-1]) + 1 if len(gap) else 0)
+            if end <= start:  # one word longer than a block
+                gap = np.flatnonzero(separators[data[start + size:]])
+                end = min(start + size + int(gap[0]) + 1 if len(gap) else len(data), int(at[np.searchsorted(at, start, side="right")]))
+        yield start, min(end, len(data))
+        start = end
+
+
 def find_words(texts: pa.Array, separators: np.ndarray = _SPACE, stems: tuple[int, ...] = ()):
     """All words, text after text: their hashes, each text's offsets in them, and
     each word's first byte and end in the column's bytes. ``separators`` marks
     the bytes that stand between words. With ``stems``, the hashes have a row for
-    the whole words and one for their first so many bytes, for each number."""
+    the whole words and one for their first so many bytes, for each number.
+    Long texts are hashed in blocks of fixed size."""
     data, at = text_bytes(texts)
-    n = len(data)
-    if not n:
-        none = np.zeros(0, dtype=np.int64)
-        return np.zeros((1 + len(stems), 0) if stems else 0, dtype=np.uint64), np.zeros(len(at), dtype=np.int64), none, none
-    if n > 4 * _SLICE_BYTES and len(texts) > 1:  # keeps working arrays small
-        half = len(texts) // 2
-        a, b = find_words(texts[:half], separators, stems), find_words(texts[half:], separators, stems)
-        return (np.concatenate([a[0], b[0]], axis=-1), np.concatenate([a[1], b[1][1:] + a[1][-1]]),
-                *(np.concatenate([x, y + at[half]]) for x, y in zip(a[2:], b[2:])))
-    space = separators[data]
-    first = np.zeros(n + 1, dtype=bool)
-    first[at] = True
-    start, end = ~space, ~space
-    start[1:] &= space[:-1] | first[1:-1]
-    end[:-1] &= space[1:] | first[1:-1]
-    s, e = np.flatnonzero(start), np.flatnonzero(end) + 1
-    prefix = np.zeros(n + 1, dtype=np.uint64)
-    np.cumsum(_FOLD[data] * _powers(_PRIME, n), out=prefix[1:])
-    ends = np.stack([e, *(np.minimum(e, s + k) for k in stems)]) if stems else e
-    hashes = (prefix[ends] - prefix[s]) * _powers(pow(_PRIME, -1, 2**64), n)[s]
-    return mix(hashes), np.searchsorted(s, at), s, e
+    none = np.zeros(0, dtype=np.int64)
+    found = [(np.zeros((1 + len(stems), 0) if stems else 0, dtype=np.uint64), none, none)]
+    for first, last in _blocks(data, at, separators):
+        part, n = data[first:last], last - first
+        space = separators[part]
+        breaks = np.zeros(n + 1, dtype=bool)
+        breaks[at[np.searchsorted(at, first):np.searchsorted(at, last, side="right")] - first] = True
+        start, end = ~space, ~space
+        start[1:] &= space[:-1] | breaks[1:-1]
+        end[:-1] &= space[1:] | breaks[1:-1]
+        s, e = np.flatnonzero(start), np.flatnonzero(end) + 1
+        prefix = np.zeros(n + 1, dtype=np.uint64)
+        np.cumsum(_FOLD[part] * _powers(_PRIME, n), out=prefix[1:])
+        ends = np.stack([e, *(np.minimum(e, s + k) for k in stems)]) if stems else e
+        found.append((mix((prefix[ends] - prefix[s]) * _powers(pow(_PRIME, -1, 2**64), n)[s]), s + first, e + first))
+    hashes, s, e = (np.concatenate(x, axis=-1) for x in zip(*found))
+    return hashes, np.searchsorted(s, at), s, e
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

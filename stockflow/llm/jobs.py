@@ -10,6 +10,7 @@ from stockflow.llm.licenses import license_notices
 from stockflow.llm.line_dedup import drop_repeated_lines
 from stockflow.llm.near_duplicates import near_duplicate_groups
 from stockflow.llm.packing import pack_sequences
+from stockflow.llm.pieces import encode_pieces
 from stockflow.llm.private_data import private_spans
 from stockflow.llm.quality import judge_quality
 from stockflow.llm.sharding import balanced_shards
@@ -80,3 +81,10 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def licensed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licences whose notices each document carries."""
     return license_notices(_table(spark, data_dir, "documents"))
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of subword tokens of each document, with digests of their ids and of the text that they decode to."""
+    return (encode_pieces(_table(spark, data_dir, "documents"))
+            .select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                    F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256")))

@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 
 from stockflow.functions.ordered import sorted_positions
 from stockflow.llm.hashing import mix, slices, word_hashes
-from stockflow.llm.storage import stored, worker_cached
+from stockflow.llm.storage import WordCache, stored, worker_cached
 
 DIMENSIONS, BITS = 4, 8
-_CACHED = 1_500_000
+#: A longer text is encoded piece by piece.
+_PIECE = 1_000_000
 
 
 def project(texts: pa.Array) -> np.ndarray:
@@ -33,9 +34,10 @@ def project(texts: pa.Array) -> np.ndarray:
     words, at = word_hashes(texts)
     n = np.diff(at)
     weights = mix(words ^ np.uint64(0x5EED)).view(np.int8).reshape(-1, 8)[:, :DIMENSIONS]
-    sums = np.zeros((len(words) + 1, DIMENSIONS))
-    np.cumsum(weights, axis=0, dtype=np.float64, out=sums[1:])
-    scaled = (sums[at[1:]] - sums[at[:-1]]) / np.sqrt(np.maximum(n, 1))[:, None] / 74  # 74: a weight's deviation
+    sums = np.zeros((len(n), DIMENSIONS), dtype=np.int64)
+    if n.any():
+        sums[n > 0] = np.add.reduceat(weights, at[:-1][n > 0], axis=0, dtype=np.int64)
+    scaled = sums / np.sqrt(np.maximum(n, 1))[:, None] / 74  # 74: a weight's deviation
     top = 2**BITS - 1
     return np.clip((scaled / 8 + 0.5) * top, 0, top).astype(np.int64)
 
@@ -71,7 +73,7 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
-class WordIds(dict):
+class WordIds(WordCache):
     """Token ids (little-endian 32-bit) of words, encoded when first met.
 
     White space always separates tokens of this tokenizer, and so does the change
@@ -83,30 +85,33 @@ class WordIds(dict):
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
-        super().__init__()
+        super().__init__(self._encoded)
         self.tokenizer, self.letters = Tokenizer.from_file(path), _byte_letters()
 
-    def __missing__(self, word: bytes) -> bytes:
+    def _encoded(self, word: bytes) -> bytes:
         stem = word.rstrip(b".,")
         if word.isalpha() and word.islower():
-            found = self._model_ids(word.decode())
-        elif stem and stem != word and stem.decode().lower()[-1].isalnum():
-            found = self[stem] + self[word[len(stem):]]
-        elif (text := word.decode()).isalpha() and text == text.lower() and is_normalized("NFC", text):
-            found = self._model_ids(word.decode("latin-1").translate(self.letters))
-        else:
-            found = array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-        self[word] = found
-        return found
+            return self._model_ids(word.decode())
+        if stem and stem != word and stem.decode().lower()[-1].isalnum():
+            return self[stem] + self[word[len(stem):]]
+        if (text := word.decode()).isalpha() and text == text.lower() and is_normalized("NFC", text):
+            return self._model_ids(word.decode("latin-1").translate(self.letters))
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def _model_ids(self, letters: str) -> bytes:
         return array("I", [t.id for t in self.tokenizer.model.tokenize(letters)]).tobytes()
 
     def encode(self, text: bytes) -> bytes:
         """All ids of a text. The tokenizer lower-cases, except in its special tokens, which all hold "<|"."""
-        if len(self) > _CACHED:
-            self.clear()
-        return b"".join(map(self.__getitem__, (text if b"<|" in text else text.lower()).split()))
+        text, ids = text if b"<|" in text else text.lower(), []
+        while len(text) > _PIECE:
+            *words, rest = text[:_PIECE].split(None) or [b""]
+            if not words:
+                break  # one word longer than a piece
+            cut = text.rindex(rest, 0, _PIECE)
+            ids.append(b"".join(map(self.__getitem__, words)))
+            text = text[cut:]
+        return b"".join([*ids, *map(self.__getitem__, text.split())])
 
 
 def tokenized(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:

@@ -32,10 +32,35 @@ def broadcast_if_small(ids: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
 
 
 def worker_cached(name: str, make):
-    """``make()``, once per Python worker process. Task functions reach the
-    workers by value, so a module's own globals do not outlive a task; a
-    placeholder module does."""
+    """``make()``, kept in the Python worker process until another name is asked
+    for: workers live on from stage to stage, and so would the models and word
+    caches of operators that are done. Task functions reach the workers by value,
+    so a module's own globals do not outlive a task; a placeholder module does."""
     held = sys.modules.setdefault("stockflow_worker_cache", types.ModuleType("stockflow_worker_cache"))
-    if not hasattr(held, name):
-        setattr(held, name, make())
-    return getattr(held, name)
+    if getattr(held, "name", None) != name:
+        held.name = held.value = None  # frees the old one before the new one is made
+        held.value, held.name = make(), name
+    return held.value
+
+
+class WordCache(dict):
+    """``make(word)`` for every word looked up, kept within about ``limit`` bytes.
+
+    Words live in two generations. A full younger one becomes the older, whose
+    words come back when they are met again, so frequent words stay."""
+
+    def __init__(self, make, limit: int = 96_000_000):
+        super().__init__()
+        self.make, self.limit, self.held, self.older = make, limit, 0, {}
+
+    def __missing__(self, word):
+        found = self.older.get(word)
+        if found is None:
+            found = self.make(word)
+        if self.held > self.limit // 2:
+            self.older, self.held = dict(self), 0
+            self.clear()
+        self[word] = found
+        # Two objects' headers and their place in the table, besides their contents.
+        self.held += 150 + len(word) + (len(found) if isinstance(found, bytes) else 0)
+        return found
