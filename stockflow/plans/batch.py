@@ -18,7 +18,7 @@ from stockflow.plans import outputs as weekly_outputs
 from stockflow.policy import DEFAULT_PERIOD, DEFAULT_POLICY, DEFAULT_RULE
 from stockflow.streaming import sink
 from stockflow.session import materialize_observed, new_run_dir, shared_dir, write_observed
-from stockflow.sources.tables import InventoryTables
+from stockflow.sources.tables import InventoryTables, read_snapshot_csv
 
 SWEEP_FACTORS = (1.0, 1.25, 1.5, 2.0)
 
@@ -51,6 +51,12 @@ def snapshot_staging(spark, data_dir):
     return _staged(_t(spark, data_dir))
 
 
+def snapshot_csv_ingest(spark, data_dir, csv_dir: str):
+    """The typed, deduplicated weekly fact from a feed of headered CSV files in
+    ``csv_dir``; only the SKU master comes from ``data_dir``."""
+    return staging.stage_snapshots(read_snapshot_csv(spark, csv_dir), _t(spark, data_dir).sku_master)
+
+
 def snapshot_quarantine(spark, data_dir, out_dir: str | None = None):
     """Write the loaded versions that break a rule, with their reasons, to
     their own folder (apart from the clean staged fact) and return them."""

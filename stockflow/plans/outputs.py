@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from stockflow.operators import metrics, reports, staging
 from stockflow.policy import DEFAULT_POLICY, Policy
 from stockflow.session import write_observed
+from stockflow.sources.tables import csv_reader
 
 OUTPUT_NAMES = ["fct_inventory_weekly", "dim_sku_summary", "dim_supplier_performance",
                 "fct_expiry_risk", "fct_weekly_trend_national"]
@@ -52,10 +53,7 @@ def write_output(df: DataFrame, path: str, fmt: str) -> None:
 
 def read_output(spark: SparkSession, path: str, fmt: str, schema=None) -> DataFrame:
     if fmt == "csv":
-        # Quoted values may hold line breaks; multiLine reads each part file
-        # whole (the export writes one file per task, so reads stay parallel).
-        reader = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
-                  .option("dateFormat", "yyyy-MM-dd"))
+        reader = csv_reader(spark).option("dateFormat", "yyyy-MM-dd")
         if schema is not None:
             reader = reader.schema(schema)
         return reader.csv(path)

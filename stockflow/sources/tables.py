@@ -7,10 +7,15 @@ the schema also saves an inference pass over CSV input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stockflow.functions.columns import parse_iso_date
+
 SNAPSHOT_SCHEMA = T.StructType([
     T.StructField("week_start_date", T.DateType()),
     T.StructField("sku_id", T.StringType()),
@@ -111,24 +116,51 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path) if schema is not None else spark.read.parquet(path)
 
 
-def read_snapshot_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a headered snapshot CSV by column name.
+def csv_reader(spark: SparkSession) -> DataFrameReader:
+    """Comma-separated values with a header, in which an empty field is null and a quoted empty one is empty text.
+
+    Spark turns every field equal to ``nullValue`` into null, and by default that is
+    the empty text; no value of these feeds holds the character used instead.
+    Quoted values may hold line breaks, so a file is read as a whole, by one task;
+    large feeds come as many files."""
+    return spark.read.options(header=True, multiLine=True, escape='"', nullValue="\0", emptyValue="")
 
-    Everything is read as text first, then cast by name; Spark applies a supplied
-    CSV schema by position, which would silently misplace reordered columns.
-    ``expiry_date`` stays text for the staging step to parse leniently. A missing
-    column is an error, except ``loaded_at``, which older files lack.
+
+def csv_files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The files under ``path`` by their columns. Only first lines are read."""
+    files = [r.path for r in spark.read.format("binaryFile").load(path).where("length > 0").select("path").collect()]
+    with ThreadPoolExecutor(16) as pool:
+        headers = pool.map(lambda file: tuple(csv_reader(spark).csv(file).columns), files)
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for file, header in zip(files, headers):
+        groups.setdefault(header, []).append(file)
+    return groups
+
+
+def read_snapshot_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The weekly snapshots in the headered CSV files under ``path``.
+
+    Each file's own header says where its columns are, so files may order them
+    differently and have further ones. A file that lacks a column is an error
+    (except ``loaded_at``, which older files lack), and so is a ``week_start_date``
+    that is no date as ``yyyy-MM-dd``, once it is read. ``expiry_date`` stays text for
+    the staging step to parse leniently. Text is kept as it is: outer spaces,
+    quotes, line breaks, and empty text apart from null.
     """
-    raw = (spark.read.option("header", True).option("inferSchema", False).option("escape", '"')
-           .option("multiLine", True).csv(path))
-    missing = [name for name in SNAPSHOT_SCHEMA.fieldNames() if name not in (*raw.columns, "loaded_at")]
-    if missing:
-        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
-    cols = []
-    for f in SNAPSHOT_SCHEMA.fields:
-        c = F.col(f.name) if f.name in raw.columns else F.lit(None)
-        cols.append(c.cast(f.dataType).alias(f.name))
-    return raw.select(cols)
+    parts = []
+    for header, files in csv_files_by_header(spark, path).items():
+        missing = [name for name in SNAPSHOT_SCHEMA.fieldNames() if name not in (*header, "loaded_at")]
+        if missing:
+            raise ValueError(f"{files[0]} lacks the columns {', '.join(missing)}")
+        raw = csv_reader(spark).schema(T.StructType([T.StructField(name, T.StringType()) for name in header])).csv(files)
+        parts.append(raw.select([F.col(f"`{name}`") if name in header else F.lit(None).cast("string").alias(name)
+                                 for name in SNAPSHOT_SCHEMA.fieldNames()]))
+    if not parts:
+        return spark.createDataFrame([], SNAPSHOT_SCHEMA)
+    week = F.coalesce(parse_iso_date("week_start_date"), F.raise_error(
+        F.concat(F.lit("week_start_date is no date: "), F.coalesce("week_start_date", F.lit("null")))).cast("date"))
+    return reduce(DataFrame.unionAll, parts).select(
+        week.alias("week_start_date"), *(F.col(f.name).cast(f.dataType) for f in SNAPSHOT_SCHEMA.fields[1:]))
 
 
 class InventoryTables:

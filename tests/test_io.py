@@ -2,6 +2,9 @@
 
 import datetime as dt
 
+import pytest
+from pyspark.sql import functions as F
+
 from stockflow.plans import outputs as weekly_outputs
 from stockflow.sources.tables import SNAPSHOT_SCHEMA, read_snapshot_csv
 
@@ -41,6 +44,42 @@ def test_csv_reader_picks_columns_by_name(spark, tmp_path):
     assert sorted(back.collect()) == sorted(df.collect())
 
 
+def write_feed(df, path):
+    df.write.mode("append").options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
+
+
+def test_each_csv_file_is_read_by_its_own_header(spark, tmp_path):
+    df, path = feed(spark).repartition(1), str(tmp_path / "feed")
+    # Made-up text that is easily lost: padded, empty, quoted, of several lines, not ASCII.
+    odd = ['  padded ', "", '""', '"quoted", once', "two\r\nlines\n", "Rohstoff für Öl 油", "NULL", None]
+    names = df.sparkSession.createDataFrame([(f"N{i}", t) for i, t in enumerate(odd)], "sku_id string, odd string")
+    more = names.crossJoin(df.limit(1).drop("sku_id", "sku_name")).withColumnRenamed("odd", "sku_name").select(df.columns)
+    write_feed(df, path)
+    write_feed(more.withColumn("note", F.lit("further column")).select("note", *sorted(df.columns)).repartition(3), path)
+    back = read_snapshot_csv(spark, path)
+    assert back.schema.simpleString() == df.schema.simpleString()
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, df.unionAll(more).collect()))
+
+
+def test_csv_files_must_have_all_columns_and_dated_weeks(spark, tmp_path):
+    df = feed(spark)
+    write_feed(df, str(tmp_path / "short"))
+    write_feed(df.drop("unit_cost"), str(tmp_path / "short"))
+    with pytest.raises(ValueError, match="lacks the columns unit_cost"):
+        read_snapshot_csv(spark, str(tmp_path / "short"))
+    for i, week in enumerate(("2025-02-30", "01/02/2025", None)):
+        write_feed(df.withColumn("week_start_date", F.lit(week).cast("string")), str(tmp_path / f"week{i}"))
+        with pytest.raises(Exception, match="week_start_date is no date"):
+            read_snapshot_csv(spark, str(tmp_path / f"week{i}")).collect()
+
+
+def test_exported_empty_text_is_not_null(spark, tmp_path):
+    df = feed(spark).select("sku_id", F.when(F.col("sku_id") == "A1", "").alias("sku_name"))
+    weekly_outputs.write_output(df, str(tmp_path / "names"), "csv")
+    back = weekly_outputs.read_output(spark, str(tmp_path / "names"), "csv", df.schema)
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, df.collect()))
+
+
 def test_inventory_run_writes_five_outputs_and_overwrites(spark, tmp_path):
     df = feed(spark)
     master = spark.createDataFrame([("A1", "Fasteners")], "sku_id string, category string")
