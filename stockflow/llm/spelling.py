@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockflow.functions.ordered import descending_rank
+from stockflow.functions.ordered import descending_order
 from stockflow.llm.hashing import mix, slices
 from stockflow.llm.storage import stored
 
@@ -130,7 +130,7 @@ def spelling_variants(docs: DataFrame, min_chars: int = 6, min_count: int = 5, r
     (``form_n``), else null; a word without form is its own root. Null and empty
     texts have no words; other columns are ignored; copies of documents count.
     """
-    ranked = stored(descending_rank(stored(count_words(docs, min_chars, min_count), "words"), "n", "word", "rank"), "ranked-words")
+    ranked = stored(descending_order(stored(count_words(docs, min_chars, min_count), "words"), "n", "word", "rank"), "ranked-words")
     target = ranked.select(F.col("rank").alias("nearest"), F.col("word").alias("form"), F.col("n").alias("form_n"))
     near = stored(ranked.join(near_words(ranked), "rank", "left").join(target, "nearest", "left")
                   .withColumn("varies", F.coalesce(F.col("form_n") >= ratio * F.col("n"), F.lit(False))), "near-words")
