@@ -5,13 +5,14 @@ unique rank in that order and an exact interpolated percentile all need a
 global order. Spark plans a window with no PARTITION BY, or an exact
 ``percentile`` aggregate, in a single task.
 
-So the frame is sorted with Spark's distributed sort: range partitioning on the
+So for the first two the frame is sorted with Spark's distributed sort: range partitioning on the
 full sort key (value, then key) balances the partitions by sampling, so even a
 huge group of tied values is split by key. The sorted rows are written once with
 their partition index and in-partition position; per-partition counts and sums
 (one row per partition, so small) give each partition's offset; the global
 position or running sum is the offset plus the in-partition one. Everything
-stays in the JVM, and a re-executed task reads the same written positions.
+stays in the JVM, and a re-executed task reads the same written positions. A
+percentile needs no sorted copy: counting narrows the range that it lies in.
 """
 
 from __future__ import annotations
@@ -49,39 +50,58 @@ def _descending(value: str, key: str) -> list[Column]:
     return [F.col(value).desc(), F.col(key).asc()]
 
 
-def descending_running_sum(df: DataFrame, value: str, key: str, out: str) -> DataFrame:
-    """Add ``out`` = sum of ``value`` over all rows ordered before or at this one,
-    ordering by ``value`` descending then ``key`` ascending (a ROWS frame, so
-    tied values get distinct, key-ordered running sums). ``value`` must not be NULL.
-    """
-    inside = (Window.partitionBy("_part").orderBy("_pos")
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (sorted_positions(df, _descending(value, key), F.col(value))
-            .withColumn(out, F.col("_amount_offset") + F.sum("_amount").over(inside))
-            .drop("_part", "_pos", "_offset", "_amount", "_amount_offset"))
-
-
-def descending_rank(df: DataFrame, value: str, key: str, out: str) -> DataFrame:
-    """Add ``out``: the 1-based position in the order ``value`` descending,
-    ``key`` ascending. Unique, so ties get consecutive ranks by key."""
-    return (sorted_positions(df, _descending(value, key))
-            .withColumn(out, (F.col("_offset") + F.col("_pos") + 1).cast("long"))
-            .drop("_part", "_pos", "_offset"))
+def descending_order(df: DataFrame, value: str, key: str, rank: str | None = None, running_sum: str | None = None) -> DataFrame:
+    """Place every row in the order of ``value`` descending, then ``key`` ascending.
 
-
-def exact_percentile(df: DataFrame, value: str, q: float, out: str = "percentile") -> DataFrame:
-    """One-row frame holding the ``q`` percentile of non-NULL ``value``,
-    linearly interpolated between order statistics (PERCENTILE_CONT). NULL when
-    there is no value.
-
-    The values are sorted once; the two order statistics around
-    q x (n - 1) are picked by their global position, with no ranking window.
+    Adds ``rank``, the unique position from 1, and ``running_sum``, the sum of
+    ``value`` over all rows up to this one (a ROWS frame, so tied values get
+    distinct sums in the order of their keys), as far as they are named. Both come
+    from the same sort. ``value`` must not be NULL for a running sum.
+    """
+    placed = sorted_positions(df, [F.col(value).desc(), F.col(key).asc()], F.col(value) if running_sum else None)
+    if running_sum:
+        inside = (Window.partitionBy("_part").orderBy("_pos")
+                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        placed = placed.withColumn(running_sum, F.col("_amount_offset") + F.sum("_amount").over(inside))
+    if rank:
+        placed = placed.withColumn(rank, (F.col("_offset") + F.col("_pos") + 1).cast("long"))
+    return placed.drop("_part", "_pos", "_offset", "_amount", "_amount_offset")
+
+
+def exact_quantile(df: DataFrame, value: str, q: float, few: int = 20_000) -> float | None:
+    """The ``q`` quantile of non-NULL ``value``, linearly interpolated between order
+    statistics (PERCENTILE_CONT); None when there is no value.
+
+    Nothing is sorted but the last ``few`` values: the range is narrowed around the
+    wanted position by estimates, and counts tell which side of them it lies on.
     """
-    values = df.select(F.col(value).alias("_v")).where(F.col("_v").isNotNull())
-    placed = sorted_positions(values, [F.col("_v").asc()])
-    n = placed.agg(F.count(F.lit(1))).scalar()
-    pos = F.lit(q) * (n - 1)
-    rank = F.col("_offset") + F.col("_pos")
-    picked = placed.where((rank == F.floor(pos)) | (rank == F.ceil(pos))).select(rank.alias("_r"), "_v")
-    lo, hi = F.min_by("_v", "_r"), F.max_by("_v", "_r")
-    return picked.agg((lo + (hi - lo) * (pos - F.floor(pos))).alias(out))
+    values = df.select(F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull())
+    n = values.count()
+    if not n:
+        return None
+    place = q * (n - 1)
+    at, fraction = int(place), place - int(place)
+    low = _value_at(values, n, at, few)
+    if not fraction:
+        return low
+    up_to, above = values.agg(F.count_if(F.col("v") <= low), F.min(F.when(F.col("v") > low, F.col("v")))).first()
+    return low if up_to > at + 1 else low + (above - low) * fraction
+
+
+def _value_at(values: DataFrame, n: int, at: int, few: int) -> float:
+    """The value at position ``at`` (from 0) of the sorted column ``v`` of ``n`` rows."""
+    v = F.col("v")
+    while n > few:
+        near = [max(0.0, at / n - 0.001), min(1.0, at / n + 0.001)]
+        low, high = values.agg(F.percentile_approx(v, near, 10_000)).first()[0]
+        # In each round, at least the rows that equal an estimate are done with.
+        parts = [v < low, v == low, (v > low) & (v < high), (v == high) & (v > low), v > high]
+        counts = values.agg(*map(F.count_if, parts)).first()
+        for part, count in zip(parts, counts):
+            if at < count:
+                break
+            at -= count
+        if part is parts[1] or part is parts[3]:
+            return low if part is parts[1] else high
+        values, n = values.where(part), count
+    return values.orderBy("v").offset(at).limit(1).first()[0]

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from stockflow.functions.grouped import group_layout, map_key_groups
 from stockflow.operators.replenishment import rule_parameters
+from stockflow.operators.staging import dense_weeks
 from stockflow.policy import DEFAULT_RULE, ReplenishmentRule
 
 BACKTEST_COLUMNS = ["sku_id", "week_start_date", "beginning_stock", "qty_received", "demand",
@@ -30,14 +31,8 @@ def backtest_input(staged_raw: DataFrame, sku_master: DataFrame) -> DataFrame:
     """Dense weekly history per SKU from its first to last staged week:
     demand = recorded usage (0 when NULL or the week is missing) and the
     week's lead time, else the planned one."""
-    span = staged_raw.groupBy("sku_id").agg(F.min("week_start_date").alias("_first"),
-                                          F.max("week_start_date").alias("_last"))
-    weeks = span.select("sku_id", F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 7 DAYS")))
-                        .alias("week_start_date"))
-    recorded = staged_raw.select("sku_id", "week_start_date", "qty_used", "lead_time_days")
     master = sku_master.select("sku_id", "planned_weekly_demand", "planned_lead_days", "min_order_qty")
-    return (weeks.join(recorded, ["sku_id", "week_start_date"], "left")
-            .join(master, "sku_id")
+    return (dense_weeks(staged_raw, ["qty_used", "lead_time_days"]).join(master, "sku_id")
             .where(F.col("planned_weekly_demand").isNotNull() & F.col("planned_lead_days").isNotNull())
             .select("sku_id", "week_start_date",
                     F.coalesce(F.col("qty_used"), F.lit(0.0)).alias("demand"),

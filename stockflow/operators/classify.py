@@ -5,13 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.functions.ordered import descending_running_sum, exact_percentile
+from stockflow.functions.ordered import descending_order, exact_quantile
 from stockflow.policy import DEFAULT_POLICY, Policy
 
 
+def abc_class(share: Column, p: Policy = DEFAULT_POLICY) -> Column:
+    """A, B or C by the cumulative share of usage value."""
+    return F.when(share <= p.abc_a, "A").when(share <= p.abc_b, "B").otherwise("C")
+
+
 def abc_classes(sku: DataFrame, p: Policy = DEFAULT_POLICY, value: str = "total_value_used",
-                grand_total: float | None = None) -> DataFrame:
-    """Add ``cum_pct_value`` and ``abc_class``.
+                grand_total: float | None = None, rank: str | None = None) -> DataFrame:
+    """Add ``cum_pct_value`` and ``abc_class``, and under the name ``rank`` the
+    SKU's place in that order.
 
     SKUs are ordered by usage value (NULL as 0) descending, ties by sku_id; the
     running share includes the SKU itself, so the SKU crossing the A cut-off is
@@ -24,12 +30,10 @@ def abc_classes(sku: DataFrame, p: Policy = DEFAULT_POLICY, value: str = "total_
         grand_total = sku.agg(F.sum(usage)).scalar()
     elif not isinstance(grand_total, Column):
         grand_total = F.lit(float(grand_total))
-    with_running = descending_running_sum(sku.withColumn("_usage_value", usage),
-                                          "_usage_value", "sku_id", "_running")
+    with_running = descending_order(sku.withColumn("_usage_value", usage), "_usage_value", "sku_id", rank, "_running")
     share = F.try_divide(F.col("_running"), F.nullif(grand_total, F.lit(0.0)))
-    cls = (F.when(share <= p.abc_a, "A").when(share <= p.abc_b, "B").otherwise("C"))
     return (with_running.withColumn("cum_pct_value", share)
-            .withColumn("abc_class", cls)
+            .withColumn("abc_class", abc_class(F.col("cum_pct_value"), p))
             .drop("_running", "_usage_value"))
 
 
@@ -41,21 +45,19 @@ def abc_classification(sku: DataFrame, p: Policy = DEFAULT_POLICY) -> DataFrame:
 
 
 def slow_threshold(sku: DataFrame, p: Policy = DEFAULT_POLICY):
-    """The slow-mover threshold as a number (one small job): the interpolated
+    """The slow-mover threshold as a number (a few small jobs): the interpolated
     ``slow_quantile`` of the SKUs' mean weekly usage."""
-    return exact_percentile(sku, "avg_weekly_demand", p.slow_quantile, "t").first()[0]
+    return exact_quantile(sku, "avg_weekly_demand", p.slow_quantile)
 
 
 def slow_mover_flag(sku: DataFrame, p: Policy = DEFAULT_POLICY,
-                    threshold: float | None = None) -> DataFrame:
+                    threshold: Column | None = None) -> DataFrame:
     """is_slow_mover: mean usage at or below the interpolated ``slow_quantile``
     of all SKUs' mean usage and current stock above ``slow_multiple`` x the
     reorder point. Any NULL makes it false; never NULL. ``threshold`` may be
-    passed when already computed; otherwise it is a scalar subquery."""
+    passed when already computed."""
     if threshold is None:
-        threshold = exact_percentile(sku, "avg_weekly_demand", p.slow_quantile, "t").scalar()
-    elif not isinstance(threshold, Column):
-        threshold = F.lit(float(threshold))
+        threshold = F.lit(slow_threshold(sku, p)).cast("double")
     slow = ((F.col("avg_weekly_demand") <= threshold)
             & (F.col("current_stock") > F.col("reorder_point") * F.lit(p.slow_multiple)))
     return sku.withColumn("is_slow_mover", F.coalesce(slow, F.lit(False)))

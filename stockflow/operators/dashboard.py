@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.functions.columns import days_band
-from stockflow.functions.ordered import descending_rank
+from stockflow.operators.classify import abc_class
 from stockflow.policy import DEFAULT_POLICY, Policy
 
 
@@ -31,21 +31,24 @@ def stock_health(summary: DataFrame, p: Policy = DEFAULT_POLICY) -> DataFrame:
             .orderBy("stock_status", "dos_band"))
 
 
-def pareto_curve(abc: DataFrame, n_rows: int | None = None) -> DataFrame:
-    """SKUs in usage-value order (descending, ties by sku_id) with a unique
-    rank, cumulative value share, cumulative SKU share and class. ``n_rows``,
-    the number of SKUs when already known, picks the ranking plan and saves
-    counting them again."""
-    n_all = abc.agg(F.count(F.lit(1))).scalar() if n_rows is None else F.lit(n_rows)
-    return (descending_rank(abc, "usage_value", "sku_id", "value_rank")
-            .withColumn("cum_pct_skus", F.col("value_rank") / n_all)
-            .select("sku_id", "value_rank", "usage_value", "cum_pct_value", "cum_pct_skus", "abc_class"))
-
-
-def pareto_top_k(curve: DataFrame, k: int) -> DataFrame:
-    """The k SKUs of highest usage value; ties broken by sku_id, shares over all SKUs."""
-    return (curve.where(F.col("value_rank") <= k)
-            .select("sku_id", "value_rank", "usage_value", "cum_pct_value", "abc_class")
+def pareto_curve(abc: DataFrame, n_skus: int) -> DataFrame:
+    """SKUs in usage-value order (descending, ties by sku_id) with their rank,
+    cumulative value share, cumulative SKU share and class. ``abc`` is the ABC
+    classification with ``value_rank``, the place in the order that gave it."""
+    return abc.select("sku_id", "value_rank", "usage_value", "cum_pct_value",
+                      (F.col("value_rank") / F.lit(n_skus)).alias("cum_pct_skus"), "abc_class")
+
+
+def pareto_top_k(usage: DataFrame, total: Column, k: int, p: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The k SKUs of highest ``usage_value``; ties broken by sku_id, shares of the
+    ``total`` over all SKUs. Every task hands on its k best rows at most, so nothing
+    is sorted as a whole, and the running share is over k rows."""
+    order = [F.desc("usage_value"), F.asc("sku_id")]
+    so_far = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    share = F.try_divide(F.sum("usage_value").over(so_far), F.nullif(total, F.lit(0.0)))
+    return (usage.orderBy(*order).limit(k)
+            .select("sku_id", F.row_number().over(Window.orderBy(*order)).cast("long").alias("value_rank"), "usage_value",
+                    share.alias("cum_pct_value"), abc_class(share, p).alias("abc_class"))
             .orderBy("value_rank"))
 
 
@@ -63,33 +66,21 @@ def replenishment_plan(summary: DataFrame, p: Policy = DEFAULT_POLICY) -> DataFr
             .orderBy(F.asc_nulls_last("coverage_ratio"), "sku_id"))
 
 
-def last_usage(staged: DataFrame, as_of: Column, p: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Per SKU: the latest week with usage above 0 and whether any usage fell in
-    the last ``dead_weeks`` weeks (weeks dated after as_of - 7 x dead_weeks days)."""
-    used = F.col("qty_used") > 0
-    recent = F.col("week_start_date") > F.date_sub(as_of, 7 * p.dead_weeks)
-    return staged.groupBy("sku_id").agg(
-        F.max(F.when(used, F.col("week_start_date"))).alias("last_usage_week"),
-        F.coalesce(F.max(used & recent), F.lit(False)).alias("_recent_usage"))
-
-
-def dead_stock(summary: DataFrame, usage: DataFrame) -> DataFrame:
+def dead_stock(summary: DataFrame) -> DataFrame:
     """SKUs holding stock at the last week with no usage in the last weeks,
     with the capital tied up at the SKU's latest non-NULL cost."""
-    return (summary.where(F.col("current_stock") > 0)
-            .join(usage.where(~F.col("_recent_usage")), "sku_id")
+    return (summary.where((F.col("current_stock") > 0) & ~F.col("_recent_usage"))
             .select("sku_id", "category", "current_stock",
                     (F.col("current_stock") * F.col("unit_cost")).alias("stock_value"),
                     "last_usage_week"))
 
 
-def idle_capital(summary: DataFrame, usage: DataFrame) -> DataFrame:
+def idle_capital(summary: DataFrame) -> DataFrame:
     """Capital in dead and slow stock by category. A SKU both dead and slow
     counts once, as dead."""
-    s = summary.join(usage, "sku_id", "left")
-    dead = (F.col("current_stock") > 0) & ~F.coalesce(F.col("_recent_usage"), F.lit(False))
+    dead = (F.col("current_stock") > 0) & ~F.col("_recent_usage")
     idle = F.when(dead, "dead").when(F.col("is_slow_mover"), "slow")
-    return (s.withColumn("idle_type", idle).where(F.col("idle_type").isNotNull())
+    return (summary.withColumn("idle_type", idle).where(F.col("idle_type").isNotNull())
             .groupBy("category", "idle_type")
             .agg(F.count(F.lit(1)).alias("sku_count"),
                  F.sum(F.col("current_stock") * F.col("unit_cost")).alias("idle_value"))
@@ -118,13 +109,11 @@ def supplier_ranking(perf: DataFrame, supplier_master: DataFrame) -> DataFrame:
                     F.rank().over(steady).cast("int").alias("consistency_rank")))
 
 
-def supplier_scorecard(perf: DataFrame, supplier_master: DataFrame, staged: DataFrame) -> DataFrame:
-    """Supplier performance with master data and the value of usage sourced
-    from each supplier (suppliers unknown to the master keep NULL master columns)."""
-    value = staged.groupBy("supplier_id").agg(
-        F.sum(F.col("qty_used") * F.col("unit_cost")).alias("usage_value"))
+def supplier_scorecard(perf: DataFrame, supplier_master: DataFrame) -> DataFrame:
+    """Supplier performance (with ``usage_value``) and master data; suppliers
+    unknown to the master keep NULL master columns."""
     master = supplier_master.select("supplier_id", "supplier_name", "country_code", "is_active")
-    return (perf.join(master, "supplier_id", "left").join(value, "supplier_id", "left")
+    return (perf.join(master, "supplier_id", "left")
             .select("supplier_id", "supplier_name", "country_code", "is_active", "sku_count",
                     "avg_lead_time_days", "lead_time_std_days", "max_lead_time_days", "usage_value"))
 
@@ -222,14 +211,14 @@ def stock_as_of_week(staged_raw: DataFrame, as_of) -> DataFrame:
                     F.col("_s.ending_stock").alias("ending_stock")))
 
 
-def stock_age_profile(summary: DataFrame, as_of: Column, p: Policy = DEFAULT_POLICY) -> DataFrame:
+def stock_age_profile(summary: DataFrame, p: Policy = DEFAULT_POLICY) -> DataFrame:
     """Stock on hand at the analysis date by weeks since the SKU's last receipt:
     SKUs, quantity and value per age band ('0-4', '5-13', '14-26', '27-52',
     '52+' with the default edges, and 'no receipt' when the SKU never received
     stock in the feed). Only SKUs with positive current stock count."""
-    age = (F.datediff(as_of, F.col("_last_receipt_week")) / 7).cast("int")
+    age = F.col("_last_receipt_age")
     edges = list(p.age_edges)
-    band = F.when(F.col("_last_receipt_week").isNull(), "no receipt").when(age <= edges[0], f"0-{edges[0]}")
+    band = F.when(age.isNull(), "no receipt").when(age <= edges[0], f"0-{edges[0]}")
     for lo, hi in zip(edges, edges[1:]):
         band = band.when(age <= hi, f"{lo + 1}-{hi}")
     band = band.otherwise(f"{edges[-1]}+")

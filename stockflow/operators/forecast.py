@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.functions.grouped import group_layout, map_key_groups
+from stockflow.operators.staging import dense_weeks
 
 ALPHAS = (0.1, 0.2, 0.3, 0.5, 0.8)
 BETAS = (0.0, 0.05, 0.1, 0.2)
@@ -44,11 +45,10 @@ def weekly_series(staged_raw: DataFrame, until=None, active_weeks: int = 13) ->
     NULL weeks stay NULL, so the model skips them. SKUs without a row in the
     last ``active_weeks`` weeks have ended and are left out."""
     end = staged_raw.agg(F.max("week_start_date")).first()[0] if until is None else until
-    src = staged_raw.where(F.col("week_start_date") <= F.lit(end))
-    span = (src.groupBy("sku_id").agg(F.min("week_start_date").alias("_a"), F.max("week_start_date").alias("_b"))
-            .where(F.col("_b") > F.date_sub(F.lit(end), 7 * active_weeks)))
-    weeks = span.select("sku_id", F.explode(F.sequence("_a", F.lit(end), F.expr("INTERVAL 7 DAYS"))).alias("week_start_date"))
-    return weeks.join(src.select("sku_id", "week_start_date", "qty_used"), ["sku_id", "week_start_date"], "left")
+    week = F.col("week_start_date")
+    live = (staged_raw.where(week <= F.lit(end)).withColumn("_last", F.max(week).over(Window.partitionBy("sku_id")))
+            .where(F.col("_last") > F.date_sub(F.lit(end), 7 * active_weeks)))
+    return dense_weeks(live, ["qty_used"], F.lit(end))
 
 
 def holt_forecast(pdf: pd.DataFrame, horizon: int, alphas: Sequence[float] = ALPHAS,

@@ -7,12 +7,14 @@ variance; EOQ ignores the minimum order; turnover is not annualised.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.functions.columns import latest_non_null
 from stockflow.operators.classify import abc_classes, slow_mover_flag, slow_threshold, stock_status
-from stockflow.operators.staging import last_date
+from stockflow.operators.staging import last_date, resolve_category
 from stockflow.policy import DEFAULT_POLICY, Policy
 from stockflow.session import materialize_observed
 
@@ -51,8 +53,6 @@ def _statistics(with_current: Column | None) -> list[Column]:
         at_last = F.col("week_start_date") == with_current
         # Exactly one staged row per SKU can sit at the analysis date.
         aggs.append(F.max(F.when(at_last, F.col("ending_stock"))).alias("current_stock"))
-        aggs.append(F.max(at_last).alias("_at_last"))
-        aggs.append(F.max(F.when(F.col("qty_received") > 0, F.col("week_start_date"))).alias("_last_receipt_week"))
     return aggs
 
 
@@ -64,9 +64,7 @@ def sku_statistics(staged: DataFrame) -> DataFrame:
 
 def sku_statistics_with_current(staged: DataFrame, as_of: Column | None = None) -> DataFrame:
     """sku_statistics plus ``current_stock`` (ending stock at the global last
-    week, NULL for a SKU missing that week) in the same single aggregation,
-    and the helper columns ``_at_last`` (whether the SKU has a row at that
-    week) and ``_last_receipt_week`` (its latest week with a receipt).
+    week, NULL for a SKU missing that week) in the same single aggregation.
 
     ``as_of`` is the analysis date; pass ``last_date(raw_feed)`` so that the
     date comes from one column of the scan instead of the staged plan.
@@ -168,47 +166,54 @@ def replenishment_metrics(sku: DataFrame, p: Policy = DEFAULT_POLICY) -> DataFra
             .transform(with_days_of_stock))
 
 
-def _statistics_resolving_last_week(staged: DataFrame, usage: Column):
-    """Per-SKU statistics whose current stock is resolved without a separate
-    job for the analysis date: the aggregation keeps each SKU's own last week
-    and the ending stock there, the write observes the greatest of those weeks
-    (the analysis date), and current stock is that ending stock only for SKUs
-    whose last week is the analysis date."""
+def _written_statistics(staged: DataFrame, usage: Column):
+    """Per-SKU statistics, written once, with what the same scan tells about each
+    SKU's last weeks. Current stock needs the analysis date, which needs no job of
+    its own: the aggregation keeps each SKU's own last week and its ending stock,
+    the write observes the greatest of those weeks, and only SKUs whose last week
+    it is have a current stock."""
     per_sku = staged.groupBy("sku_id").agg(
         *_statistics(None),
         F.max("week_start_date").alias("_own_last_week"),
         F.max_by("ending_stock", "week_start_date").alias("_own_last_stock"),
-        F.max(F.when(F.col("qty_received") > 0, F.col("week_start_date"))).alias("_last_receipt_week"))
-    written, info = materialize_observed(per_sku, "sku-statistics", n=F.count(F.lit(1)), total=F.sum(usage),
-                                         last_date=F.max("_own_last_week"))
+        F.max(F.when(F.col("qty_received") > 0, F.col("week_start_date"))).alias("_last_receipt_week"),
+        F.max(F.when(F.col("qty_used") > 0, F.col("week_start_date"))).alias("last_usage_week"))
+    written, info = materialize_observed(per_sku, "sku-statistics", total=F.sum(usage), last_date=F.max("_own_last_week"))
     at_last = F.coalesce(F.col("_own_last_week") == F.lit(info["last_date"]), F.lit(False))
     stats = written.select(*STATISTIC_COLUMNS, F.when(at_last, F.col("_own_last_stock")).alias("current_stock"),
-                           at_last.alias("_at_last"), "_last_receipt_week")
+                           at_last.alias("_at_last"), "_last_receipt_week", "last_usage_week")
     return stats, info
 
 
-def sku_summary_full(staged: DataFrame, p: Policy = DEFAULT_POLICY,
-                     as_of: Column | None = None) -> DataFrame:
-    """The SKU dimension with the helper column ``_at_last`` kept for reports.
+def sku_dimension(staged: DataFrame, columns: Sequence[str], p: Policy = DEFAULT_POLICY,
+                  sku_master: DataFrame | None = None) -> DataFrame:
+    """``columns`` of the SKU dimension, from one scan of the fact.
 
-    The per-SKU statistics are materialised once (they are about a hundredth
-    of the fact) because the Pareto order, the percentile and the projection
-    all read them.
+    Only what they need is computed: the order of all SKUs by value for
+    ``abc_class`` and ``cum_pct_value``, the slow-mover threshold for
+    ``is_slow_mover``. Given the SKU master, it sets the category on the per-SKU
+    rows; the fact itself may then carry the feed's text. Besides the columns of
+    ``sku_summary`` there are ``last_usage_week``, and for reports ``_at_last`` (has a
+    row at the analysis date), ``_recent_usage`` (used stock in the last
+    ``dead_weeks`` weeks) and ``_last_receipt_age`` (whole weeks since the last receipt).
     """
     usage = F.coalesce(F.col("total_value_used"), F.lit(0.0))
-    if as_of is None:
-        stats, info = _statistics_resolving_last_week(staged, usage)
-    else:
-        stats, info = materialize_observed(sku_statistics_with_current(staged, as_of), "sku-statistics",
-                                           total=F.sum(usage))
-    threshold = F.lit(slow_threshold(stats, p)).cast("double")
-    sku = replenishment_metrics(stats, p)
-    sku = abc_classes(sku, p, grand_total=F.lit(info["total"]).cast("double"))
-    sku = slow_mover_flag(sku, p, threshold=threshold)
-    return stock_status(sku, p)
-
-
-def sku_summary(staged: DataFrame, p: Policy = DEFAULT_POLICY, as_of: Column | None = None) -> DataFrame:
+    sku, info = _written_statistics(staged, usage)
+    last = F.lit(info["last_date"])
+    sku = (sku.withColumn("_recent_usage", F.coalesce(F.col("last_usage_week") > F.date_sub(last, 7 * p.dead_weeks), F.lit(False)))
+           .withColumn("_last_receipt_age", (F.datediff(last, "_last_receipt_week") / 7).cast("int")))
+    if sku_master is not None and "category" in columns:
+        sku = resolve_category(sku, sku_master)
+    threshold = F.lit(slow_threshold(sku, p)).cast("double") if "is_slow_mover" in columns else None
+    if {"abc_class", "cum_pct_value"} & set(columns):
+        sku = abc_classes(sku, p, grand_total=F.lit(info["total"]).cast("double"))
+    sku = stock_status(replenishment_metrics(sku, p), p)
+    if threshold is not None:
+        sku = slow_mover_flag(sku, p, threshold=threshold)
+    return sku.select(*columns)
+
+
+def sku_summary(staged: DataFrame, p: Policy = DEFAULT_POLICY, sku_master: DataFrame | None = None) -> DataFrame:
     """The 26-column SKU dimension: attributes, statistics, current stock,
     replenishment metrics, ABC class, slow-mover flag and stock status."""
-    return sku_summary_full(staged, p, as_of).select(SUMMARY_COLUMNS)
+    return sku_dimension(staged, SUMMARY_COLUMNS, p, sku_master)

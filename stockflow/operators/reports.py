@@ -11,15 +11,16 @@ from stockflow.policy import DEFAULT_POLICY, Policy
 CLASS_ORDER = ["A", "B", "C"]
 
 
-def supplier_performance(staged: DataFrame, ordered: bool = True) -> DataFrame:
+def supplier_performance(staged: DataFrame, ordered: bool = True, with_usage_value: bool = False) -> DataFrame:
     """Per supplier (unknown ids included): distinct SKUs and mean, sample
     deviation and maximum lead time over SKU-weeks, fastest first (NULL last)
-    when ``ordered``."""
+    when ``ordered``; if asked for, also the value of the usage sourced from it."""
+    usage = [F.sum(F.col("qty_used") * F.col("unit_cost")).alias("usage_value")] if with_usage_value else []
     perf = staged.groupBy("supplier_id").agg(
         F.count_distinct("sku_id").alias("sku_count"),
         F.avg("lead_time_days").alias("avg_lead_time_days"),
         F.stddev_samp("lead_time_days").alias("lead_time_std_days"),
-        F.max("lead_time_days").alias("max_lead_time_days"))
+        F.max("lead_time_days").alias("max_lead_time_days"), *usage)
     return perf.orderBy(F.asc_nulls_last("avg_lead_time_days"), F.asc("supplier_id")) if ordered else perf
 
 

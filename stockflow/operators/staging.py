@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.functions.columns import is_stockout, latest_non_null, parse_iso_date
@@ -76,6 +76,22 @@ def stage_snapshots(raw: DataFrame, sku_master: DataFrame | None = None) -> Data
     )
 
 
+def dense_weeks(rows: DataFrame, measures: list[str], until: Column | None = None) -> DataFrame:
+    """``sku_id``, ``week_start_date`` and ``measures`` for every week from a SKU's first
+    one to its last, or to ``until``; measures of missing weeks are NULL.
+
+    Each row adds the missing weeks between itself and the SKU's next row, so the
+    fact is read once and not joined with a calendar."""
+    week = F.col("week_start_date")
+    following = F.lead(week).over(Window.partitionBy("sku_id").orderBy(week))
+    last = F.coalesce(F.date_sub("_following", 7), week if until is None else F.greatest(until, week))
+    return (rows.select("sku_id", week, *measures, following.alias("_following"))
+            .select("sku_id", week.alias("_recorded"), *measures,
+                    F.explode(F.sequence(week, last, F.expr("INTERVAL 7 DAYS"))).alias("week_start_date"))
+            .select("sku_id", "week_start_date",
+                    *(F.when(week == F.col("_recorded"), F.col(m)).alias(m) for m in measures)))
+
+
 def as_of_date(feed: DataFrame) -> DataFrame:
     """One row: ``last_date``, the greatest week in the feed. The clock never enters."""
     return feed.agg(F.max("week_start_date").alias("last_date"))

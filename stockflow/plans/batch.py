@@ -39,8 +39,9 @@ def _as_of(t: InventoryTables):
     return staging.last_date(t.snapshots)
 
 
-def _summary(t: InventoryTables, with_master: bool = True) -> DataFrame:
-    return metrics.sku_summary_full(_staged(t, with_master), DEFAULT_POLICY)
+def _dimension(t: InventoryTables, *columns: str) -> DataFrame:
+    """Columns of the SKU dimension; the master is joined to the per-SKU rows, for the category."""
+    return metrics.sku_dimension(_staged(t, False), columns, DEFAULT_POLICY, t.sku_master)
 
 
 # Staging and data quality
@@ -129,7 +130,9 @@ def as_of_date(spark, data_dir):
 def sku_statistics(spark, data_dir):
     """Per-SKU history statistics: attributes, usage and lead-time mean and
     spread, totals, stockout weeks, average stock."""
-    return metrics.sku_statistics(_staged(_t(spark, data_dir)))
+    t = _t(spark, data_dir)
+    return (staging.resolve_category(metrics.sku_statistics(_staged(t, False)), t.sku_master)
+            .select(metrics.STATISTIC_COLUMNS))
 
 
 def current_stock(spark, data_dir):
@@ -169,13 +172,17 @@ def days_of_stock(spark, data_dir):
     return metrics.with_days_of_stock(_statistics(_t(spark, data_dir))).select("sku_id", "days_of_stock_remaining")
 
 
-def _abc(t: InventoryTables):
-    usage = F.coalesce(F.col("total_value_used"), F.lit(0.0))
-    stats, info = materialize_observed(metrics.sku_statistics(_staged(t, False)), "sku-statistics",
-                                       n=F.count(F.lit(1)), total=F.sum(usage))
-    abc = classify.abc_classes(stats, DEFAULT_POLICY,
-                               grand_total=F.lit(info["total"]).cast("double"))
-    return abc.select("sku_id", usage.alias("usage_value"), "cum_pct_value", "abc_class"), info["n"]
+def _usage_values(t: InventoryTables):
+    """Each SKU's usage value, written once, with their number and sum."""
+    usage = F.coalesce(F.col("total_value_used"), F.lit(0.0)).alias("usage_value")
+    return materialize_observed(metrics.sku_statistics(_staged(t, False)).select("sku_id", usage), "usage-values",
+                                n=F.count(F.lit(1)), total=F.sum("usage_value"))
+
+
+def _abc(t: InventoryTables, rank: str | None = None):
+    values, info = _usage_values(t)
+    abc = classify.abc_classes(values, DEFAULT_POLICY, "usage_value", F.lit(info["total"]).cast("double"), rank)
+    return abc.select("sku_id", "usage_value", "cum_pct_value", "abc_class", *([rank] if rank else [])), info["n"]
 
 
 def abc_classification(spark, data_dir):
@@ -185,17 +192,17 @@ def abc_classification(spark, data_dir):
 
 def slow_movers(spark, data_dir):
     """SKUs in the lowest usage quarter holding more than twice their reorder point."""
-    return _summary(_t(spark, data_dir), False).select("sku_id", "is_slow_mover")
+    return _dimension(_t(spark, data_dir), "sku_id", "is_slow_mover")
 
 
 def stock_status(spark, data_dir):
     """Understock / Optimal / Overstock per SKU against its reorder point."""
-    return _summary(_t(spark, data_dir), False).select("sku_id", "stock_status")
+    return _dimension(_t(spark, data_dir), "sku_id", "stock_status")
 
 
 def sku_summary(spark, data_dir):
     """The SKU dimension: attributes, statistics, replenishment metrics, ABC class, slow-mover flag and status."""
-    return metrics.sku_summary(_staged(_t(spark, data_dir)), DEFAULT_POLICY)
+    return _dimension(_t(spark, data_dir), *metrics.SUMMARY_COLUMNS)
 
 
 def supplier_performance(spark, data_dir):
@@ -219,65 +226,65 @@ def abc_summary(spark, data_dir):
     return reports.abc_summary(_abc(_t(spark, data_dir))[0])
 
 
+def _abc_xyz(t: InventoryTables) -> DataFrame:
+    return classify.xyz_classes(_dimension(t, "sku_id", "abc_class", "avg_weekly_demand", "demand_std", "total_value_used"))
+
+
 def abc_xyz_classification(spark, data_dir):
     """Per SKU: ABC class by usage value and XYZ class by demand variability."""
-    sku = classify.xyz_classes(_summary(_t(spark, data_dir), False))
-    return sku.select("sku_id", "abc_class", "xyz_class", "demand_cv", "avg_weekly_demand", "demand_std")
+    return _abc_xyz(_t(spark, data_dir)).select("sku_id", "abc_class", "xyz_class", "demand_cv", "avg_weekly_demand", "demand_std")
 
 
 def abc_xyz_matrix(spark, data_dir):
     """SKU count and usage value per ABC x XYZ cell."""
-    return classify.abc_xyz_matrix(classify.xyz_classes(_summary(_t(spark, data_dir), False)))
+    return classify.abc_xyz_matrix(_abc_xyz(_t(spark, data_dir)))
 
 
 def stock_status_summary(spark, data_dir):
     """Number of SKUs in each stock status."""
-    return reports.stock_status_summary(_summary(_t(spark, data_dir), False))
+    return reports.stock_status_summary(stock_status(spark, data_dir))
 
 
 # Dashboard pages
 
 def executive_kpis(spark, data_dir):
     """Headline figures: active SKUs, inventory value, share understocked and urgent SKUs."""
-    return dashboard.executive_kpis(_summary(_t(spark, data_dir)))
+    return dashboard.executive_kpis(_dimension(_t(spark, data_dir), "_at_last", "current_stock", "unit_cost", "stock_status",
+                                               "days_of_stock_remaining"))
 
 
 def stock_health(spark, data_dir):
     """SKU counts by stock status and days-of-stock band."""
-    return dashboard.stock_health(_summary(_t(spark, data_dir), False))
+    return dashboard.stock_health(_dimension(_t(spark, data_dir), "stock_status", "days_of_stock_remaining"))
 
 
 def pareto_curve(spark, data_dir):
     """SKUs in usage-value order with rank, cumulative value and SKU shares and class."""
-    abc, n = _abc(_t(spark, data_dir))
-    return dashboard.pareto_curve(abc, n)
+    return dashboard.pareto_curve(*_abc(_t(spark, data_dir), "value_rank"))
 
 
 def pareto_top_k(spark, data_dir, k: int = DEFAULT_POLICY.top_k):
     """The k SKUs with the highest usage value, shares measured against all SKUs."""
-    abc, n = _abc(_t(spark, data_dir))
-    return dashboard.pareto_top_k(dashboard.pareto_curve(abc, n), k)
+    values, info = _usage_values(_t(spark, data_dir))
+    return dashboard.pareto_top_k(values, F.lit(info["total"]).cast("double"), k)
 
 
 def replenishment_plan(spark, data_dir):
     """Purchase suggestions for understocked SKUs: EOQ as order size, coverage and urgency."""
-    return dashboard.replenishment_plan(_summary(_t(spark, data_dir)))
-
-
-def _usage(t: InventoryTables) -> DataFrame:
-    return dashboard.last_usage(_deduped(t), _as_of(t))
+    return dashboard.replenishment_plan(_dimension(
+        _t(spark, data_dir), "sku_id", "sku_name", "supplier_id", "current_stock", "reorder_point", "eoq",
+        "days_of_stock_remaining", "stock_status"))
 
 
 def dead_stock(spark, data_dir):
     """SKUs holding stock with no usage in the last weeks, with the capital tied up."""
-    t = _t(spark, data_dir)
-    return dashboard.dead_stock(_summary(t), _usage(t))
+    return dashboard.dead_stock(_dimension(_t(spark, data_dir), "sku_id", "category", "current_stock", "unit_cost",
+                                           "last_usage_week", "_recent_usage"))
 
 
 def idle_capital(spark, data_dir):
     """Capital in dead and slow-moving stock by category (a SKU counts once)."""
-    t = _t(spark, data_dir)
-    return dashboard.idle_capital(_summary(t), _usage(t))
+    return dashboard.idle_capital(_dimension(_t(spark, data_dir), "category", "current_stock", "unit_cost", "is_slow_mover", "_recent_usage"))
 
 
 def expiry_aging(spark, data_dir):
@@ -295,8 +302,7 @@ def supplier_ranking(spark, data_dir):
 def supplier_scorecard(spark, data_dir):
     """Supplier performance with master data and the value of usage sourced from each supplier."""
     t = _t(spark, data_dir)
-    staged = _deduped(t)
-    return dashboard.supplier_scorecard(reports.supplier_performance(staged), t.supplier_master, staged)
+    return dashboard.supplier_scorecard(reports.supplier_performance(_deduped(t), with_usage_value=True), t.supplier_master)
 
 
 def demand_moving_average(spark, data_dir):
@@ -327,13 +333,13 @@ def stockout_trend_by_category(spark, data_dir):
 
 def category_summary(spark, data_dir):
     """Per category: SKUs, inventory value, usage value, understocked SKUs and stockout weeks."""
-    return dashboard.category_summary(_summary(_t(spark, data_dir)))
+    return dashboard.category_summary(_dimension(_t(spark, data_dir), "category", "current_stock", "unit_cost", "total_value_used",
+                                                 "stock_status", "weeks_stockout_count"))
 
 
 def stock_age_profile(spark, data_dir):
     """Capital on hand by weeks since each SKU's last receipt."""
-    t = _t(spark, data_dir)
-    return dashboard.stock_age_profile(_summary(t), _as_of(t))
+    return dashboard.stock_age_profile(_dimension(_t(spark, data_dir), "current_stock", "unit_cost", "_last_receipt_age"))
 
 
 def stock_as_of_week(spark, data_dir, as_of: dt.date = dt.date(2026, 1, 5)):
@@ -476,7 +482,7 @@ def batch_expiry_risk(spark, data_dir):
 def category_cost_order_quantity(spark, data_dir):
     """Economic order quantity at each category's own costs, beside the yearly cost of the flat-cost quantity."""
     t = _t(spark, data_dir)
-    return metrics.category_cost_order_quantity(metrics.sku_statistics(_staged(t)), t.category_costs)
+    return metrics.category_cost_order_quantity(sku_statistics(spark, data_dir), t.category_costs)
 
 
 # Approximate aggregates

@@ -31,7 +31,7 @@ def build_outputs(staged: DataFrame, p: Policy = DEFAULT_POLICY, as_of=None,
     at = staging.last_date(staged) if as_of is None else F.lit(as_of)
     builders = {
         "fct_inventory_weekly": lambda: staged,
-        "dim_sku_summary": lambda: metrics.sku_summary(staged, p, at),
+        "dim_sku_summary": lambda: metrics.sku_summary(staged, p),
         "dim_supplier_performance": lambda: reports.supplier_performance(staged, ordered),
         "fct_expiry_risk": lambda: reports.expiry_risk(staged, at, p),
         "fct_weekly_trend_national": lambda: reports.weekly_trend(staged, ordered),

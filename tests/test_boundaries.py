@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockflow.functions.columns import expiry_bucket, parse_iso_date
-from stockflow.functions.ordered import exact_percentile
+from stockflow.functions.ordered import exact_quantile
 from stockflow.operators import classify, metrics, replenishment, staging
 from stockflow.policy import DEFAULT_POLICY as P
 
@@ -47,7 +47,7 @@ def test_slow_mover_needs_more_than_twice_the_reorder_point(spark):
 
 def test_percentile_interpolates(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (4.0,), (10.0,), (None,)], "v double")
-    assert exact_percentile(df, "v", 0.25, "p").first().p == pytest.approx(1.75)
+    assert exact_quantile(df, "v", 0.25) == pytest.approx(1.75)
 
 
 def test_expiry_buckets(spark):

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from stockflow.functions.ordered import descending_rank, descending_running_sum, exact_percentile
+from stockflow.functions.ordered import descending_order, exact_quantile
 
 values = st.lists(st.one_of(st.sampled_from([0.0, 1.0, 2.5, -3.0, 1e6]),
                             st.floats(-1e9, 1e9, allow_nan=False, allow_infinity=False)),
@@ -28,8 +28,8 @@ def expected_running(vals):
 def test_bucketed_running_sum_and_rank(spark, vals):
     df = spark.createDataFrame([(f"k{i:03d}", v) for i, v in enumerate(vals)], "k string, v double")
     want = expected_running(vals)
-    summed = {r.k: r.s for r in descending_running_sum(df, "v", "k", "s").collect()}
-    ranked = {r.k: r.r for r in descending_rank(df, "v", "k", "r").collect()}
+    placed = descending_order(df, "v", "k", "r", "s").collect()
+    summed, ranked = {r.k: r.s for r in placed}, {r.k: r.r for r in placed}
     scale = max(1.0, sum(abs(v) for v in vals))
     for k, (acc, rank) in want.items():
         assert summed[k] == pytest.approx(acc, abs=1e-9 * scale)
@@ -37,10 +37,10 @@ def test_bucketed_running_sum_and_rank(spark, vals):
 
 
 @SETTINGS
-@given(values, st.sampled_from([0.0, 0.25, 0.5, 0.9, 1.0]))
-def test_bucketed_percentile(spark, vals, q):
-    df = spark.createDataFrame([(v,) for v in vals], "v double")
-    got = exact_percentile(df, "v", q, "p").first().p
+@given(values, st.sampled_from([0.0, 0.25, 0.5, 0.9, 1.0]), st.sampled_from([1, 5, 100]))
+def test_quantile_with_any_number_of_values_left_to_sort(spark, vals, q, few):
+    df = spark.createDataFrame([(v,) for v in [*vals, None]], "v double")
+    got = exact_quantile(df, "v", q, few)
     assert got == pytest.approx(float(np.percentile(vals, q * 100)), rel=1e-9, abs=1e-6)
 
 
@@ -50,9 +50,8 @@ def test_huge_tie_group_is_split_by_key(spark, tie):
     df = spark.createDataFrame(rows, "k string, v double")
     spark.conf.set("spark.sql.shuffle.partitions", "16")
     try:
-        summed = descending_running_sum(df, "v", "k", "s")
-        got = {r.k: r.s for r in summed.collect()}
-        ranks = {r.k: r.r for r in descending_rank(df, "v", "k", "r").collect()}
+        got = {r.k: r.s for r in descending_order(df, "v", "k", running_sum="s").collect()}
+        ranks = {r.k: r.r for r in descending_order(df, "v", "k", "r").collect()}
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert got["big"] == 5.0 and got["mid"] == 9.0
