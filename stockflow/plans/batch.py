@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockflow.operators import (approx, backtest, classify, dashboard, forecast, ledger, metrics,
+from stockflow.operators import (approx, backtest, classify, dashboard, forecast, history, ledger, metrics,
                                  purchasing, quality, replenishment, reports, staging)
 from stockflow.plans import outputs as weekly_outputs
 from stockflow.policy import DEFAULT_PERIOD, DEFAULT_POLICY, DEFAULT_RULE
@@ -527,6 +527,25 @@ def forecast_accuracy_mape(spark, data_dir, holdout_weeks: int = 8):
     return forecast.forecast_accuracy_mape(_deduped(t), cutoff, holdout_weeks)
 
 
+# Development over time
+
+def seasonal_demand_profile(spark, data_dir):
+    """Trend and yearly season of each SKU's usage, with its next seasonal peak."""
+    t = _t(spark, data_dir)
+    first, last = t.snapshots.agg(F.min("week_start_date"), F.max("week_start_date")).first()
+    return history.seasonal_demand_profile(_deduped(t), first or dt.date.min, last or dt.date.min)
+
+
+def stock_status_history(spark, data_dir):
+    """Periods in which each SKU was understocked, well stocked or overstocked, as seen at the time."""
+    return history.stock_status_history(_deduped(_t(spark, data_dir)))
+
+
+def stock_value_bridge(spark, data_dir):
+    """Why each category's stock value changed from week to week."""
+    return history.stock_value_bridge(_staged(_t(spark, data_dir)))
+
+
 # The weekly batch and its sinks
 
 def inventory_analytics_run(spark, data_dir, out_dir: str | None = None):

@@ -21,7 +21,7 @@ def summary_and_ledger(spark, folder, shuffled: bool):
     if shuffled:
         raw = raw.repartition(7, "loaded_at").sortWithinPartitions(F.xxhash64(*raw.columns))
         moves = moves.repartition(5, "moved_at").sortWithinPartitions(F.xxhash64(*moves.columns))
-    summary = metrics.sku_summary(staging.stage_snapshots(raw, master)))
+    summary = metrics.sku_summary(staging.stage_snapshots(raw, master))
     led = ledger.stock_ledger(ledger.weekly_totals_from_log(moves), master)
     return summary.toPandas(), led.toPandas()
 
