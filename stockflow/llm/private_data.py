@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -94,7 +94,7 @@ def find_plain(text: str) -> list[Span]:
             out.append((0, start, domain.end()))
             free = domain.end()
         at = text.find("@", free)
-    out += [(1, *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m.group().split("."))]
+    out += [(1, *m.span()) for m in _IP.finditer(text) if all(len(p) < 4 and int(p or 0) < 256 for p in (q.lstrip("0") for q in m.group().split(".")))]
     for kind, pattern, least, most in ((2, _CARD, 13, 19), (3, _PHONE, 9, 15)):
         for m in pattern.finditer(text):
             if m.end() - m.start() >= least:
@@ -146,11 +146,16 @@ def _end_of(text: str, start: int) -> int:
 def find_private(text: str) -> tuple[list[Span], list[Span]]:
     """Undisguised spans, and all spans: these and disguised ones that overlap none of the same kind."""
     base = find_plain(text)
-    added: list[Span] = []
-    for span in find_disguised(text):
-        if not any(k == span[0] and s < span[2] and span[1] < e for k, s, e in base + added):
-            added.append(span)
-    return base, sorted(base + added) if added else base
+    disguised = find_disguised(text)
+    if not disguised:
+        return base, base
+    taken: list[list[tuple[int, int]]] = [[(s, e) for k, s, e in base if k == kind] for kind in range(len(KINDS))]
+    for kind, start, end in disguised:
+        # Spans of a kind never overlap, so only the last one that starts before this one's end can.
+        at = bisect_left(taken[kind], (end, 0))
+        if not at or taken[kind][at - 1][1] <= start:
+            taken[kind].insert(at, (start, end))
+    return base, [(kind, *span) for kind, own in enumerate(taken) for span in own]
 
 
 def _written(spans: list[Span]) -> str:
