@@ -13,6 +13,7 @@ import heapq
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,13 +36,17 @@ def longest_first(sizes: dict[str, int], n_shards: int) -> dict[str, int]:
 
 
 def _numbered(n_shards: int):
+    """Add each row's partition and its place among the partition's rows of the same shard."""
     def run(batches):
         seen, part = np.zeros(n_shards, dtype=np.int64), TaskContext.get().partitionId()
-        for pdf in batches:
-            shard = pdf["shard"].to_numpy()
-            at = seen[shard] + pdf.groupby("shard").cumcount().to_numpy()
-            seen += np.bincount(shard, minlength=n_shards)
-            yield pdf.assign(part=part, at=at)
+        for batch in batches:
+            shard = batch.column("shard").to_numpy()
+            counts = np.bincount(shard, minlength=n_shards)
+            at = np.empty(len(shard), dtype=np.int64)
+            at[np.argsort(shard, kind="stable")] = np.arange(len(shard)) - np.repeat(np.cumsum(counts) - counts, counts)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.full(len(shard), part, dtype=np.int32)), pa.array(seen[shard] + at)],
+                                             names=[*batch.schema.names, "part", "at"])
+            seen += counts
     return run
 
 
@@ -73,7 +78,7 @@ def balanced_shards(docs: DataFrame, n_shards: int = 24, bundles_per_shard: int
     own, shared = F.broadcast(table.toDF("text_key", "own_shard")), F.broadcast(table.toDF("bundle", "bundle_shard"))
     dealt = (rows.join(own, "text_key", "left").withColumn("bundle", bundle).join(shared, "bundle", "left")
              .select("doc_id", "size", "text_crc32", F.coalesce("own_shard", "bundle_shard").alias("shard")))
-    placed = stored(dealt.mapInPandas(_numbered(n_shards), "doc_id long, size long, text_crc32 long, shard int, part int, at long"),
+    placed = stored(dealt.mapInArrow(_numbered(n_shards), "doc_id long, size long, text_crc32 long, shard int, part int, at long"),
                     "shard-slots")
     counts = placed.groupBy("shard", "part").agg(F.count(F.lit(1)).alias("n"))
     before = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
