@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.llm.hashing import mix, shingle_sets, slices, window_hashes, word_hashes
+from stockflow.llm.storage import free_worker_cache
 
 #: At a share of one fifth, 64 functions miss an item once in 1.6 million times.
 _SEEDS = mix(np.arange(1, 65, dtype=np.uint64))
@@ -105,6 +106,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, containment: float = 0.8
             index_items(block.column("item_id").to_pylist(), block.column("text").combine_chunks(), shingle_words))
 
         def run(batches, index=index):
+            free_worker_cache()
             for batch in batches:
                 for part in slices(batch, "text"):
                     rows, ids = search(part.column("text"), index.value, containment), part.column("doc_id")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from stockflow.llm.storage import stored
+from stockflow.llm.storage import free_worker_cache, stored
 
 KEY_SCHEMA = "key binary, n_docs long, last_doc long"
 
@@ -42,6 +42,7 @@ def _raw(column: pa.Array) -> list[bytes]:
 def document_keys(docs: DataFrame, min_chars: int) -> DataFrame:
     """``doc_id`` and ``key``, once per distinct long line of each row."""
     def run(batches):
+        free_worker_cache()
         for batch in batches:
             ids, keys = [], []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), _raw(batch.column("text"))):

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from stockflow.functions.grouped import group_layout, map_key_groups
 from stockflow.llm.hashing import mix, shingle_sets, slices
-from stockflow.llm.storage import broadcast_if_small, stored
+from stockflow.llm.storage import broadcast_if_small, free_worker_cache, stored
 
 BUCKETS, MANTISSA = 256, 10
 #: Largest chance that a pair at the threshold shares no band.
@@ -77,6 +77,7 @@ def similarity(one: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndar
 def sketches(docs: DataFrame, shingle_words: int) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, ``set_key`` (equal for equal sets) and ``registers``."""
     def run(batches):
+        free_worker_cache()
         for batch in batches:
             for part in slices(batch, "text"):
                 n, keys, regs = [], [], []

@@ -85,7 +85,7 @@ class WordIds(WordCache):
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
-        super().__init__(self._encoded)
+        super().__init__(self._encoded, limit=48_000_000)
         self.tokenizer, self.letters = Tokenizer.from_file(path), _byte_letters()
 
     def _encoded(self, word: bytes) -> bytes:

@@ -43,6 +43,11 @@ def worker_cached(name: str, make):
     return held.value
 
 
+def free_worker_cache() -> None:
+    """Give back what an earlier operator keeps in this Python worker. Called in the tasks of operators that keep nothing."""
+    worker_cached("", lambda: None)
+
+
 class WordCache(dict):
     """``make(word)`` for every word looked up, kept within about ``limit`` bytes.
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from stockflow.llm.hashing import PUNCTUATION, find_words, mix, slices, text_bytes, window_hashes, word_hashes
+from stockflow.llm.storage import free_worker_cache
 
 _SLICE = 1_000_000
 #: A word's features besides itself: its first so many bytes.
@@ -252,6 +253,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     at, names = kept.columns.index("text"), schema.names
 
     def run(batches):
+        free_worker_cache()
         for batch in batches:
             for part in slices(batch, batch.schema.names[at], _SLICE):
                 texts = part.column(at).fill_null("")
