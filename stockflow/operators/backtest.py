@@ -122,5 +122,38 @@ def reorder_policy_sweep(replay: DataFrame) -> DataFrame:
         .orderBy("cover_factor"))
 
 
+def service_by_factor(history: DataFrame, factors: Sequence[float], rule: ReplenishmentRule = DEFAULT_RULE) -> DataFrame:
+    """Usage met, demand and mean ending stock per SKU and cover factor. The weeks
+    are summed up where they are replayed, one factor at a time."""
+    factors = tuple(factors)
+
+    def summarise(pdf: pd.DataFrame) -> pd.DataFrame:
+        return pd.concat([simulate(pdf, (f,), rule).groupby(["sku_id", "cover_factor"], as_index=False)
+                          .agg(qty_used=("qty_used", "sum"), demand=("demand", "sum"), avg_ending_stock=("ending_stock", "mean"))
+                          for f in factors])
+
+    return map_key_groups(history, "sku_id", "week_start_date", summarise,
+                          "sku_id string, cover_factor double, qty_used double, demand double, avg_ending_stock double")
+
+
+def replenishment_tuning(service: DataFrame, sku_master: DataFrame, target: float = 0.95,
+                         rule: ReplenishmentRule = DEFAULT_RULE) -> DataFrame:
+    """Per SKU, the cover factor that meets ``target`` of the demand with the least
+    stock (the smaller one of equals), beside the rule's own factor.
+
+    ``service`` is that of ``service_by_factor``. The chosen factor and its figures
+    are NULL if none meets the target or nothing was asked for.
+    """
+    fill = F.try_divide("qty_used", F.nullif(F.col("demand"), F.lit(0.0)))
+    enough = F.when(F.col("fill_rate") >= target, F.struct("avg_ending_stock", "cover_factor", "fill_rate"))
+    own = F.col("cover_factor") == rule.cover_factor
+    return (service.withColumn("fill_rate", fill).groupBy("sku_id")
+            .agg(F.min(enough).alias("_best"), F.max(F.when(own, F.col("fill_rate"))).alias("default_fill_rate"),
+                 F.max(F.when(own, F.col("avg_ending_stock"))).alias("default_avg_ending_stock"))
+            .join(rule_parameters(sku_master, rule, 1.0), "sku_id")
+            .select("sku_id", "_best.cover_factor", (F.col("trigger_level") * F.col("_best.cover_factor")).alias("trigger_level"),
+                    "_best.fill_rate", "_best.avg_ending_stock", "default_fill_rate", "default_avg_ending_stock"))
+
+
 __all__ = ["backtest_input", "policy_backtest", "backtest_service_level", "reorder_policy_sweep",
-           "rule_parameters", "simulate"]
+           "replenishment_tuning", "rule_parameters", "service_by_factor", "simulate"]

@@ -40,6 +40,7 @@ def settled_lines(orders: DataFrame, links: DataFrame, movements: DataFrame, sku
                .join(receipts, "po_line_id", "left")
                .groupBy("po_line_id", "sku_id", "supplier_id", "ordered_on", "ordered_qty", "planned_lead_days")
                .agg(F.coalesce(F.sum("quantity"), F.lit(0.0)).alias("received_qty"),
+                    F.min("moved_at").cast("date").alias("first_receipt_on"),
                     F.max("moved_at").cast("date").alias("last_receipt_on"),
                     F.count("movement_id").alias("receipts"),
                     F.count_if(days > F.col("planned_lead_days")).alias("late_receipts")))
@@ -101,6 +102,54 @@ def stockout_projection(skus: DataFrame, fulfilment: DataFrame, as_of: Column, w
                     first_short_week(lambda k: F.lit(0.0)).alias("stockout_week_without_orders")))
 
 
+def purchase_run(skus: DataFrame, fulfilment: DataFrame, sku_master: DataFrame, supplier_master: DataFrame) -> DataFrame:
+    """What to order today: SKUs whose stock, with the open orders on their way,
+    is below the reorder point, each with its supplier and the quantity to order.
+
+    ``skus`` has ``sku_id``, ``supplier_id``, ``current_stock``, ``reorder_point``,
+    ``eoq`` and ``unit_cost``. Overdue orders are not relied on. An order is at least
+    the minimum order quantity.
+    """
+    incoming = fulfilment.where(F.col("status") == "open").groupBy("sku_id").agg(F.sum("open_qty").alias("incoming_qty"))
+    minimum = sku_master.select("sku_id", F.col("min_order_qty").cast("double").alias("_minimum"))
+    suppliers = supplier_master.select("supplier_id", F.when(F.col("is_active"), "active").otherwise("inactive").alias("_status"))
+    return (skus.join(incoming, "sku_id", "left").withColumn("incoming_qty", F.coalesce("incoming_qty", F.lit(0.0)))
+            .withColumn("stock_position", F.col("current_stock") + F.col("incoming_qty"))
+            .where(F.col("stock_position") < F.col("reorder_point"))
+            .join(minimum, "sku_id", "left").join(suppliers, "supplier_id", "left")
+            .withColumn("order_qty", F.greatest("eoq", "_minimum"))
+            .select("sku_id", "supplier_id", F.coalesce("_status", F.lit("unknown")).alias("supplier_status"), "stock_position",
+                    "incoming_qty", "reorder_point", "order_qty", (F.col("order_qty") * F.col("unit_cost")).alias("order_value")))
+
+
+def stockout_causes(staged: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each stockout (successive recorded weeks of a SKU without stock), the order
+    line whose delivery came next, and what that line says about the cause.
+
+    Stockouts and deliveries are put in one order per SKU, latest first, so that the
+    delivery after a stockout is the last one seen. Deliveries of a SKU on the same
+    day are reduced to one before, so a SKU has at most one row per day.
+    """
+    weeks = Window.partitionBy("sku_id").orderBy("week_start_date")
+    stockouts = (staged.select("sku_id", "week_start_date", F.coalesce(F.col("ending_stock") == 0, F.lit(False)).alias("_out"))
+                 .withColumn("_run", F.count_if(~F.col("_out")).over(weeks)).where("_out")
+                 .groupBy("sku_id", "_run")
+                 .agg(F.min("week_start_date").alias("week_start_date"), F.count(F.lit(1)).alias("weeks_out"))
+                 .withColumn("_day", F.date_add("week_start_date", 6)))
+    line = F.struct("po_line_id", "ordered_on", "due_on", F.col("first_receipt_on").alias("arrived_on"))
+    deliveries = (lines.where(F.col("first_receipt_on").isNotNull())
+                  .groupBy("sku_id", F.col("first_receipt_on").alias("_day")).agg(F.min(line).alias("_line")))
+    # On the same day the stockout goes first: only a later delivery can end it.
+    latest_first = (Window.partitionBy("sku_id").orderBy(F.col("_day").desc(), F.col("_line").isNotNull())
+                    .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    cause = (F.when(F.col("_next").isNull(), "no_delivery").when(F.col("_next.due_on") <= F.col("_day"), "late_delivery")
+             .when(F.col("_next.ordered_on") <= F.col("_day"), "ordered_late").otherwise("not_ordered"))
+    return (stockouts.drop("_run").unionByName(deliveries, allowMissingColumns=True)
+            .withColumn("_next", F.last("_line", ignorenulls=True).over(latest_first))
+            .where(F.col("week_start_date").isNotNull())
+            .select("sku_id", "week_start_date", "weeks_out", cause.alias("cause"), "_next.*"))
+
+
 def perishable_skus(sku_master: DataFrame, shelf_life: DataFrame) -> DataFrame:
     """Master rows of perishable categories, with ``shelf_life_days``."""
     lives = shelf_life.select(F.lower(F.trim("category")).alias("_category"), "shelf_life_days")

@@ -17,10 +17,11 @@ from stockflow.operators import (approx, backtest, classify, dashboard, forecast
 from stockflow.plans import outputs as weekly_outputs
 from stockflow.policy import DEFAULT_PERIOD, DEFAULT_POLICY, DEFAULT_RULE
 from stockflow.streaming import sink
-from stockflow.session import materialize_observed, new_run_dir, shared_dir, write_observed
+from stockflow.session import materialize, materialize_observed, new_run_dir, shared_dir, write_observed
 from stockflow.sources.tables import InventoryTables, read_snapshot_csv
 
 SWEEP_FACTORS = (1.0, 1.25, 1.5, 2.0)
+TUNING_FACTORS = tuple(k / 4 for k in range(2, 13))
 
 
 def _t(spark: SparkSession, data_dir: str) -> InventoryTables:
@@ -445,6 +446,13 @@ def backtest_service_level(spark, data_dir):
     return backtest.backtest_service_level(_replay(_t(spark, data_dir), (DEFAULT_RULE.cover_factor,)))
 
 
+def replenishment_tuning(spark, data_dir):
+    """Per SKU, the reorder trigger that would have met 95% of demand with the least stock, beside the default rule."""
+    t = _t(spark, data_dir)
+    history = backtest.backtest_input(_deduped(t), t.sku_master)
+    return backtest.replenishment_tuning(backtest.service_by_factor(history, TUNING_FACTORS), t.sku_master)
+
+
 def reorder_point_backtest_gap(spark, data_dir):
     """Runs of weeks below the reorder point, the stockouts in them and how early the point warned."""
     return metrics.reorder_point_backtest_gap(_deduped(_t(spark, data_dir)))
@@ -472,6 +480,25 @@ def stockout_projection(spark, data_dir, today: dt.date = DEFAULT_PERIOD.last_da
     return purchasing.stockout_projection(_statistics(t), purchasing.purchase_order_fulfilment(_order_lines(t), today), _as_of(t))
 
 
+def purchase_order_run(spark, data_dir, today: dt.date = DEFAULT_PERIOD.last_day, location: str | None = None,
+                       database: str | None = None):
+    """The weekly purchase run: what to order from each supplier, given stock on hand and on order. Publishes
+    the orders as tables in place of the last run's (by default in the warehouse folder) and returns all lines."""
+    t = _t(spark, data_dir)
+    skus = _dimension(t, "sku_id", "supplier_id", "current_stock", "reorder_point", "eoq", "unit_cost")
+    fulfilment = purchasing.purchase_order_fulfilment(_order_lines(t), today)
+    lines = materialize(purchasing.purchase_run(skus, fulfilment, t.sku_master, t.supplier_master))
+    where = location or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/purchase-runs"
+    weekly_outputs.publish_orders(lines, where, database)
+    return lines
+
+
+def stockout_causes(spark, data_dir):
+    """Why each stockout happened: its next delivery came late, was ordered late or only after stock had run out."""
+    t = _t(spark, data_dir)
+    return purchasing.stockout_causes(_deduped(t), _order_lines(t))
+
+
 def batch_expiry_risk(spark, data_dir):
     """Deliveries of perishable stock still on hand, with their expiry date and value."""
     t = _t(spark, data_dir)

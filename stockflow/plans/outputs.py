@@ -8,6 +8,7 @@ of once per output, and the run survives losing executors after that point.
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -136,5 +137,22 @@ def materialize_tables(spark: SparkSession, outputs: dict[str, DataFrame], locat
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
-__all__ = ["OUTPUT_NAMES", "build_outputs", "export_csv", "materialize_tables", "run_inventory_analytics",
+def publish_orders(lines: DataFrame, location: str, database: str | None = None) -> None:
+    """Publish a purchase run as tables, in place of the run before: ``supplier_orders``,
+    one partition per active supplier (its order), and ``lines_without_supplier``.
+
+    Each run writes to a new folder under ``location`` and only the table names move
+    on to it, so orders sent earlier stay on record. The lines of a large supplier may
+    be written by several tasks.
+    """
+    run = f"{location.rstrip('/')}/run-{uuid.uuid4().hex[:12]}"
+    active = F.col("supplier_status") == "active"
+    prefix = f"{database}." if database else ""
+    (lines.where(active).drop("supplier_status").hint("rebalance", "supplier_id")
+     .write.mode("overwrite").partitionBy("supplier_id").option("path", f"{run}/orders").saveAsTable(f"{prefix}supplier_orders"))
+    (lines.where(~active)
+     .write.mode("overwrite").option("path", f"{run}/without-supplier").saveAsTable(f"{prefix}lines_without_supplier"))
+
+
+__all__ = ["OUTPUT_NAMES", "build_outputs", "export_csv", "materialize_tables", "publish_orders", "run_inventory_analytics",
            "stage_to_parquet", "stage_to_parquet_observed", "write_outputs"]
