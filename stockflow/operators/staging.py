@@ -47,6 +47,17 @@ def latest_versions(raw: DataFrame) -> DataFrame:
             .drop("_version"))
 
 
+def daily_loads(raw: DataFrame, last: int) -> list[DataFrame]:
+    """The feed cut by day of loading, oldest first: the ``last`` days one by one,
+    after one frame with all that came before."""
+    day = F.col("loaded_at").cast("date")
+    days = sorted(r[0] for r in raw.select(day.alias("day")).distinct().orderBy(F.desc("day")).limit(last + 1).collect())
+    starts = [F.lit(d.isoformat()).cast("timestamp_ntz") for d in days[1:]]
+    return [raw.where((F.lit(True) if since is None else F.col("loaded_at") >= since)
+                      & (F.lit(True) if until is None else F.col("loaded_at") < until))
+            for since, until in zip([None, *starts], [*starts, None])]
+
+
 def resolve_category(df: DataFrame, sku_master: DataFrame | None) -> DataFrame:
     """category := the SKU master's clean category, else the feed's text trimmed."""
     trimmed = F.trim(F.col("category"))

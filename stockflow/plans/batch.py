@@ -68,15 +68,16 @@ def snapshot_quarantine(spark, data_dir, out_dir: str | None = None):
     return write_observed(rejected, path)[0]
 
 
-def snapshot_upsert(spark, data_dir, table_dir: str | None = None):
-    """Merge the feed's loads into the current snapshot table at ``table_dir``
-    (created when absent; a fresh folder under the shared folder by default)
-    and return the table. Newest loaded_at wins per SKU-week, so merging all
-    loads in one pass equals merging them day by day, and reapplying a load
-    changes nothing."""
+def snapshot_upsert(spark, data_dir, table_dir: str | None = None, single_loads: int = 7):
+    """Merge the feed's loads, day by day, into the current snapshot table at ``table_dir``
+    (created when absent; a fresh folder under the shared folder by default) and return the table.
+
+    The newest loaded_at wins per SKU-week, so reapplying a load changes nothing and
+    several loads may be merged at once: the last ``single_loads`` load days are merged
+    one by one, as they would arrive, and the backlog before them in one go."""
     path = table_dir or new_run_dir(spark, "snapshot-table")
-    sink.upsert(staging.latest_versions(_t(spark, data_dir).snapshots), path, staging.KEY, "week_start_date",
-                [F.col("loaded_at").desc()])
+    for load in staging.daily_loads(_t(spark, data_dir).snapshots, single_loads):
+        sink.upsert(staging.latest_versions(load), path, staging.KEY, "week_start_date", [F.col("loaded_at").desc()])
     return spark.read.parquet(path).select(staging.RAW_COLUMNS)
 
 

@@ -6,6 +6,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from stockflow.operators.staging import KEY, RAW_COLUMNS, latest_versions
+from stockflow.plans import batch
 from stockflow.sources.tables import SNAPSHOT_SCHEMA
 from stockflow.streaming import sink
 
@@ -41,3 +42,18 @@ def test_upsert_is_idempotent_and_order_free(spark, tmp_path):
                   .select(RAW_COLUMNS).collect())
     assert table(spark, forward) == want == table(spark, backward)
     assert len(want) == 3
+
+
+def test_job_merges_each_load_day(spark, tmp_path, monkeypatch):
+    day1, day2 = rows()
+    spark.createDataFrame(day2 + day1, SNAPSHOT_SCHEMA).write.parquet(str(tmp_path / "feed" / "stock_snapshots.parquet"))
+    merged, upsert = [], sink.upsert
+
+    def watched(load, *args):
+        merged.append(sorted({r.loaded_at.day for r in load.collect()}))
+        upsert(load, *args)
+
+    monkeypatch.setattr(sink, "upsert", watched)
+    tables = [sorted(tuple(r) for r in batch.snapshot_upsert(spark, str(tmp_path / "feed"), str(tmp_path / f"t{n}"), n).collect()) for n in (9, 1, 0)]
+    assert merged == [[8], [9], [15], [8, 9], [15], [8, 9, 15]]
+    assert tables[0] == tables[1] == tables[2] and len(tables[0]) == 3
